@@ -114,18 +114,17 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[
 
     # Bucket totals -> exclusive offsets (tiny, bounded by groups x buckets).
     tot = (bucketed.groupBy(*part, BUCKET)
-           .agg(F.count(F.lit(1)).alias("_c"), *[F.sum(s).alias(f"_t_{s}") for s in sums])
+           .agg(F.count(F.lit(1)).alias("_rank_cnt"), *[F.sum(s).alias(f"_t_{s}") for s in sums])
            .collect())
     tot.sort(key=lambda r: (tuple("" if r[p] is None else str(r[p]) for p in part), r[BUCKET]))
-    off_rows, run, cur = [], {}, None
+    off_rows, cur = [], None
     for r in tot:
         g = tuple(r[p] for p in part)
         if g != cur:
-            cur, run = g, {"_c": 0, **{s: 0 for s in sums}}
-        off_rows.append(g + (r[BUCKET], run["_c"]) + tuple(run[s] for s in sums))
-        run["_c"] += r["_c"]
-        for s in sums:
-            run[s] = run[s] + (r[f"_t_{s}"] or 0)
+            cur, n_before, s_before = g, 0, [0] * len(sums)
+        off_rows.append(g + (r[BUCKET], n_before) + tuple(s_before))
+        n_before += r["_rank_cnt"]
+        s_before = [a + (r[f"_t_{s}"] or 0) for a, s in zip(s_before, sums)]
     off_fields = grp_schema + [T.StructField(BUCKET, T.IntegerType()),
                                T.StructField("_off_c", T.LongType())]
     for s in sums:
