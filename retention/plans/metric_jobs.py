@@ -176,3 +176,13 @@ def cohort_median_survival(spark: SparkSession, base: str) -> DataFrame:
 
 def survival_kpis(spark: SparkSession, base: str) -> DataFrame:
     return sm.survival_kpis(_surv(spark, base)[1])
+
+
+def isotonic_calibration(spark: SparkSession, base: str) -> DataFrame:
+    from retention.models.calibration import isotonic_by_run
+    return isotonic_by_run(_risk(spark, base))
+
+
+def platt_calibration(spark: SparkSession, base: str) -> DataFrame:
+    from retention.models.calibration import platt_by_run
+    return platt_by_run(_risk(spark, base))
