@@ -60,3 +60,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for intermediate tables of one job."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "retention-scratch", name)
+
+
+def input_tag(*paths: str) -> str:
+    """Short digest of input files (path, size, mtime) naming derived tables of those inputs."""
+    import hashlib
+    h = hashlib.sha1()
+    for p in paths:
+        p = os.path.abspath(p)
+        h.update(p.encode())
+        if os.path.exists(p):
+            for root, _, files in sorted(os.walk(p)) if os.path.isdir(p) else [("", [], [p])]:
+                for f in sorted(files):
+                    st = os.stat(os.path.join(root, f))
+                    h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:16]
+
+
+def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """Folder under the shared checkpoint folder for one job's outputs over given inputs."""
+    return scratch_path(spark, f"{job}/{input_tag(*inputs)}")
