@@ -210,37 +210,47 @@ FROM user_logs WHERE {_D.format(c='date')} < DATE '2017-02-28' GROUP BY msno
 """
 
 
-def feature_matrix(members: DataFrame, transactions: DataFrame, user_logs: DataFrame,
-                   cutoff: str | dt.date = DEFAULT_CUTOFF, include_payment_dynamics: bool = True,
-                   include_session_stats: bool = True) -> DataFrame:
-    """Full feature matrix: member rows, left-joined payment and listening features, derived.
-
-    Both right sides are aggregates keyed by msno (one row per member), so the joins never
-    multiply rows beyond the member table's own repeats.
-    """
+def listening_columns(user_logs: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF,
+                      include_session_stats: bool = True) -> DataFrame:
+    """Per-member listening model inputs (one row per member with history before the cutoff)."""
     cut = _cut(cutoff)
-    mf = member_features(members, cutoff)
-    tf = transaction_features(transactions, cutoff, include_payment_dynamics)
     lw = listening_wide(user_logs, cutoff)
-    listen_cols = [F.col("msno")]
+    cols = [F.col("msno")]
     for w in WINDOWS:
-        listen_cols += [F.col(f"plays_{w}d"), F.col(f"unique_songs_{w}d"), F.col(f"active_days_{w}d")]
-        listen_cols.append(F.when(F.col(f"all_plays_{w}d") > 0, F.col(f"plays_{w}d") /
-                                  F.col(f"all_plays_{w}d")).alias(f"completion_ratio_{w}d"))
+        cols += [F.col(f"plays_{w}d"), F.col(f"unique_songs_{w}d"), F.col(f"active_days_{w}d")]
+        cols.append(F.when(F.col(f"all_plays_{w}d") > 0, F.col(f"plays_{w}d") /
+                           F.col(f"all_plays_{w}d")).alias(f"completion_ratio_{w}d"))
         if include_session_stats:
-            listen_cols += [F.col(f"total_secs_{w}d"), F.when(
+            cols += [F.col(f"total_secs_{w}d"), F.when(
                 F.col(f"active_days_{w}d") > 0,
                 F.col(f"total_secs_{w}d") / F.col(f"active_days_{w}d")).alias(f"avg_secs_per_active_day_{w}d")]
-    listen_cols.append(F.datediff(cut, F.col("last_login_date")).cast("double")
-                       .alias("days_since_last_login"))
-    lf = lw.select(*listen_cols)
-    df = mf.join(tf, "msno", "left").join(lf, "msno", "left")
+    cols.append(F.datediff(cut, F.col("last_login_date")).cast("double").alias("days_since_last_login"))
+    return lw.select(*cols)
+
+
+def listening_fills(include_session_stats: bool = True) -> dict:
+    """Zero values for members without listening history (counts and totals, not ratios)."""
     fills = {}
     for w in WINDOWS:
         fills.update({f"plays_{w}d": 0.0, f"unique_songs_{w}d": 0.0, f"active_days_{w}d": 0})
         if include_session_stats:
             fills[f"total_secs_{w}d"] = 0.0
-    df = df.fillna(fills)
+    return fills
+
+
+def feature_matrix(members: DataFrame, transactions: DataFrame, user_logs: DataFrame,
+                   cutoff: str | dt.date = DEFAULT_CUTOFF, include_payment_dynamics: bool = True,
+                   include_session_stats: bool = True) -> DataFrame:
+    """Full feature matrix: member rows, left-joined payment and listening features, derived.
+
+    Both right sides are aggregates keyed by msno (one row per member), so the joins never
+    multiply rows beyond the member table's own repeats.
+    """
+    mf = member_features(members, cutoff)
+    tf = transaction_features(transactions, cutoff, include_payment_dynamics)
+    lf = listening_columns(user_logs, cutoff, include_session_stats)
+    df = mf.join(tf, "msno", "left").join(lf, "msno", "left")
+    df = df.fillna(listening_fills(include_session_stats))
     return derived_features(df)
 
 

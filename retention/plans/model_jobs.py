@@ -109,6 +109,34 @@ def fitted_risk_model(spark: SparkSession, base: str, estimator: str = "boosted_
     return model
 
 
+def listening_model_rows(user_logs: DataFrame, members: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Listening-only model inputs for the given members (zero totals when they have no history)."""
+    lf = feat.listening_columns(user_logs, cutoff)
+    rows = members.select("msno").distinct().join(lf, "msno", "left")
+    return feat.derived_features(rows.fillna(feat.listening_fills()))
+
+
+def fitted_listening_model(spark: SparkSession, base: str, estimator: str = "boosted_fast",
+                           calibration: str = "isotonic", cutoff: str = DEFAULT_CUTOFF) -> risk_models.RiskModel:
+    """The persisted churn model over listening summaries alone, fitted and saved on first use.
+
+    It is what a stream of play events can feed: every input is derived from per-day
+    listening rows, so a member can be scored from the stream without other tables.
+    """
+    if estimator not in risk_models.PRESETS:
+        raise ValueError(f"unknown estimator {estimator!r}")
+    folder = os.path.join(job_folder(spark, "listening_churn_model", *_inputs(base, ("user_logs", "churn_labels"))),
+                          f"{estimator}-{calibration}-{cutoff}-{_settings_tag(risk_models.PRESETS[estimator])}")
+    if _exists(os.path.join(folder, "meta")):
+        return risk_models.RiskModel.load(folder)
+    t = load_subscription(spark, base)
+    labels = risk_models.clean_labels(t["churn_labels"])
+    data = listening_model_rows(t["user_logs"], labels, cutoff).join(labels, "msno")
+    model = risk_models.fit_risk_model(risk_models.with_split(data), estimator, calibration)
+    model.save(folder)
+    return model
+
+
 def boosted_churn_classifier(spark: SparkSession, base: str, estimator: str = "boosted_fast") -> DataFrame:
     """Raw boosted-tree churn probability for every labelled member, with its split."""
     data = _risk_data(spark, base)
