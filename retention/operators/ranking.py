@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retention.operators.attach import attach, typed_literal
+
 KEY = "_rank_key"
 BUCKET = "_rank_bucket"
 MAX_BUCKETS = 4096
@@ -98,7 +100,7 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[
     plan = F.broadcast(spark.createDataFrame(plan_rows, plan_schema))
     u = (F.pmod(F.xxhash64(*[F.col(c) for c, _ in order], F.lit(7919)), F.lit(1 << 30))
          .cast("double") / F.lit(float(1 << 30)))
-    sampled = (keyed.join(plan, part) if part else keyed.crossJoin(plan)) \
+    sampled = attach(keyed, plan, part) \
         .where(u < F.col("_rate"))
     edge_df = (sampled.groupBy(*part, "_nb")
                .agg(F.array_sort(F.collect_list(KEY)).alias("_s"))
@@ -108,7 +110,12 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[
     edge_rows = edge_df.collect()
     edge_schema = T.StructType(grp_schema + [T.StructField("_edges", T.ArrayType(key_type))])
     edges = F.broadcast(spark.createDataFrame(edge_rows, edge_schema))
-    bucketed = (keyed.join(edges, part, "left") if part else keyed.crossJoin(edges)) \
+    if part:
+        with_edges = keyed.join(edges, part, "left")
+    else:
+        only = edge_rows[0]["_edges"] if edge_rows else []
+        with_edges = keyed.withColumn("_edges", typed_literal(only, T.ArrayType(key_type)))
+    bucketed = with_edges \
         .withColumn(BUCKET, F.size(F.filter(F.coalesce(F.col("_edges"), F.array().cast(
             T.ArrayType(key_type))), lambda e: e <= F.col(KEY)))).drop("_edges")
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retention.operators.attach import attach
 from retention.operators.ranking import rank_rows
 
 
@@ -23,6 +24,6 @@ def exact_median(long: DataFrame, group_cols: Sequence[str], value_col: str, id_
     n = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_m"))
     lo = F.floor((F.col("_m") + 1) / 2)
     hi = F.ceil((F.col("_m") + 1) / 2)
-    picked = ranked.join(F.broadcast(n), g) if g else ranked.crossJoin(n)
+    picked = attach(ranked, n, g)
     mid = picked.where((F.col("rank") == lo) | (F.col("rank") == hi))
     return mid.groupBy(*g).agg(F.avg(value_col).alias(out_col))

@@ -164,32 +164,40 @@ def permutation_feature_importance(spark: SparkSession, base: str, seed: int = 7
     """Drop in test AUC when one feature's values are shuffled across the test rows.
 
     The permutation pairs row ranks from two independent seeded hash orders (exact ranks
-    from the rank kernel); each feature's shuffled copy is one join on rank, and all
-    copies are scored in one pass and evaluated by one grouped AUC.
+    from the rank kernel): one join on rank gives every test row a donor row, and one
+    ``inline`` emits the unshuffled row plus one copy per feature with that feature taken
+    from the donor. All copies are scored in one pass and evaluated by one grouped AUC, so
+    the plan stays one join wide however many features there are.
     """
     data = _risk_data(spark, base)
     model = fitted_risk_model(spark, base)
     test = data.where(F.col("split") == "test")
+    types = dict(test.dtypes)
     numeric = [c for c, t in test.dtypes if c not in ("msno", "split", "is_churn") and t != "string"]
     feats = numeric[:max_features] if max_features else numeric
     a = rank_rows(test.withColumn("_u", hash_uniform(F.col("msno"), seed)), [], [("_u", False), ("msno", False)],
                   rank_col="_pos")
     b = rank_rows(test.select("msno", *feats).withColumn("_u", hash_uniform(F.col("msno"), seed + 1)), [],
                   [("_u", False), ("msno", False)], rank_col="_pos")
-    parts = [a.withColumn("feature", F.lit("(none)")).drop("_u", "_pos")]
-    for f in feats:
-        donor = b.select("_pos", F.col(f"`{f}`").alias("_donor"))
-        parts.append(a.join(donor, "_pos").withColumn(f, F.col("_donor").cast(dict(test.dtypes)[f]))
-                     .drop("_donor", "_u", "_pos").withColumn("feature", F.lit(f)))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    donors = b.select("_pos", *[F.col(f"`{f}`").alias(f"_donor_{i}") for i, f in enumerate(feats)])
+    joined = a.join(donors, "_pos")
+    cols = test.columns
+
+    def variant(label: str, swap: int | None):
+        vals = [(F.col(f"_donor_{swap}").cast(types[c]) if swap is not None and c == feats[swap]
+                 else F.col(f"`{c}`")).alias(c) for c in cols]
+        return F.struct(F.lit(label).alias("feature"), *vals)
+
+    copies = F.array(variant("(none)", None), *[variant(f, i) for i, f in enumerate(feats)])
+    long = joined.select(F.inline(copies))
     scored = model.predict(long, ["feature", "msno", "is_churn"])
-    aucs = rm.auc_and_ap(scored, ["feature"], "p_churn", "is_churn").select("feature", "auc")
-    base_auc = aucs.where(F.col("feature") == "(none)").select(F.col("auc").alias("_base"))
-    return aucs.where(F.col("feature") != "(none)").crossJoin(base_auc).select(
-        "feature", F.col("_base").alias("baseline_auc"), F.col("auc").alias("permuted_auc"),
-        (F.col("_base") - F.col("auc")).alias("importance"))
+    # One AUC per feature plus the baseline: bounded by the feature count, not the data.
+    aucs = {r.feature: r.auc for r in
+            rm.auc_and_ap(scored, ["feature"], "p_churn", "is_churn").select("feature", "auc").collect()}
+    base_auc = aucs["(none)"]
+    rows = [(f, base_auc, aucs[f], None if base_auc is None or aucs[f] is None else base_auc - aucs[f])
+            for f in feats]
+    return spark.createDataFrame(rows, "feature string, baseline_auc double, permuted_auc double, importance double")
 
 
 # Search space of the hyper-parameter sweep: (name, kind, low, high | choices).
