@@ -34,12 +34,18 @@ def base() -> str:
     return os.path.join(data_root(), SCALE)
 
 
-@pytest.fixture(scope="session")
-def duck(base):
+def open_duck(folder: str):
+    """A DuckDB connection with one view per Parquet table of ``folder``, named after it."""
     con = duckdb.connect()
-    for f in sorted(os.listdir(base)):
+    for f in sorted(os.listdir(folder)):
         if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(base, f)}')")
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(base):
+    con = open_duck(base)
     yield con
     con.close()
 
