@@ -3,7 +3,7 @@
 A ``Window.partitionBy(group).orderBy(score)`` sends every row of a group to one task; a
 score table whose one run (or one tied score) holds a third of all rows would then be
 ranked by a single core. Here each group is cut into contiguous *buckets* of the total
-order, the bucket totals (a few rows per bucket) are prefix-summed on the driver, and the
+order, the bucket totals (one row per bucket) are prefix-summed by a small window, and the
 window runs per (group, bucket) with those offsets added. Bucket edges come from a
 hash-selected sample of the sort keys, so they are identical on every recomputation and
 partitioning, and heavy ties are split too because the sort key always ends with a
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retention.operators.attach import attach, typed_literal
+from retention.operators.attach import attach, bounded_broadcast, typed_literal
 
 KEY = "_rank_key"
 BUCKET = "_rank_bucket"
@@ -50,16 +50,6 @@ def _key(df: DataFrame, order: Sequence[tuple[str, bool]]) -> Column:
     return F.struct(*fields)
 
 
-def _py(v, dtype):
-    if v is None:
-        return None
-    if isinstance(dtype, T.DoubleType):
-        return float(v)
-    if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return int(v)
-    return v
-
-
 def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[str, bool]],
               sums: Sequence[str] = (), rank_col: str = "rank",
               rows_per_bucket: int = 2_000_000, oversample: int = 24) -> DataFrame:
@@ -119,29 +109,18 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[
         .withColumn(BUCKET, F.size(F.filter(F.coalesce(F.col("_edges"), F.array().cast(
             T.ArrayType(key_type))), lambda e: e <= F.col(KEY)))).drop("_edges")
 
-    # Bucket totals -> exclusive offsets (tiny, bounded by groups x buckets).
+    # Bucket totals -> exclusive offsets: a running sum over the buckets of each group (at
+    # most MAX_BUCKETS rows per group), computed by Spark rather than on the driver.
     tot = (bucketed.groupBy(*part, BUCKET)
-           .agg(F.count(F.lit(1)).alias("_rank_cnt"), *[F.sum(s).alias(f"_t_{s}") for s in sums])
-           .collect())
-    tot.sort(key=lambda r: (tuple("" if r[p] is None else str(r[p]) for p in part), r[BUCKET]))
-    off_rows, cur = [], None
-    for r in tot:
-        g = tuple(r[p] for p in part)
-        if g != cur:
-            cur, n_before, s_before = g, 0, [0] * len(sums)
-        off_rows.append(g + (r[BUCKET], n_before) + tuple(s_before))
-        n_before += r["_rank_cnt"]
-        s_before = [a + (r[f"_t_{s}"] or 0) for a, s in zip(s_before, sums)]
-    off_fields = grp_schema + [T.StructField(BUCKET, T.IntegerType()),
-                               T.StructField("_off_c", T.LongType())]
+           .agg(F.count(F.lit(1)).alias("_rank_cnt"), *[F.sum(s).alias(f"_t_{s}") for s in sums]))
+    before = (Window.partitionBy(*part) if part else Window.partitionBy()).orderBy(BUCKET) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offset_cols = [F.coalesce(F.sum("_rank_cnt").over(before), F.lit(0)).cast("bigint").alias("_off_c")]
     for s in sums:
         dtype = bucketed.schema[s].dataType
-        off_fields.append(T.StructField(f"_off_{s}", T.DoubleType()
-                                        if isinstance(dtype, (T.DoubleType, T.FloatType))
-                                        else T.LongType()))
-    offsets = F.broadcast(spark.createDataFrame(
-        [tuple(_py(v, f.dataType) for v, f in zip(row, off_fields)) for row in off_rows],
-        T.StructType(off_fields)))
+        typ = "double" if isinstance(dtype, (T.DoubleType, T.FloatType)) else "bigint"
+        offset_cols.append(F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).cast(typ).alias(f"_off_{s}"))
+    offsets = bounded_broadcast(tot.select(*part, BUCKET, *offset_cols))
     joined = bucketed.join(offsets, part + [BUCKET], "left")
     w = Window.partitionBy(*part, BUCKET).orderBy(KEY)
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
