@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retention.session import cut_lineage
+from retention.llm.storage import settle
 
 CHUNK = "chunk_of_texts"
 #: Text whose keys one shard keeps.
@@ -84,7 +84,7 @@ def repeated(asked: DataFrame) -> DataFrame:
         kept = np.concatenate([[0], np.cumsum(twice)])[ends]
         return pa.table({"chunk": rows["chunk"], "keys": pa.ListArray.from_arrays(pa.array(kept, pa.int32()), pa.array(keys[twice]))})
 
-    return cut_lineage(asked.groupBy("shard").applyInArrow(answer, "chunk long, keys array<long>"))
+    return settle(asked.groupBy("shard").applyInArrow(answer, "chunk long, keys array<long>"))
 
 
 def all_keys(answers: pa.Table) -> np.ndarray:

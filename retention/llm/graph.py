@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retention.session import cut_lineage
+from retention.llm.storage import settle
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     halves the distances to the root; the link table never grows, and each pass is written to the
     shared checkpoint folder.
     """
-    links = cut_lineage(_larger_first(links))
+    links = settle(_larger_first(links))
     state = _state(links)
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
                               .join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        links = cut_lineage(_larger_first(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = settle(_larger_first(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
                                           .union(least.select("a", F.col("m").alias("b")))))
         before, state = state, _state(links)
         if state == before:

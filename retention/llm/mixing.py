@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retention.llm.storage import settle
 from retention.llm.text import WORD
-from retention.session import cut_lineage
 
 #: Documents that one bucket of the reduction tree settles, on average.
 BUCKET = 48
@@ -78,7 +78,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     together and get equal copies. An empty table gives an empty result.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    units = cut_lineage(sizes.groupBy("source", "doc_id", "size").agg(F.count(F.lit(1)).alias("rows")))
+    units = settle(sizes.groupBy("source", "doc_id", "size").agg(F.count(F.lit(1)).alias("rows")))
     targets = source_targets(units.select("source", (F.col("size") * F.col("rows")).alias("size")), weights, share, most)
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     units = (units.withColumnRenamed("source", "own")
@@ -120,7 +120,7 @@ def _settle(units: DataFrame, seed: int) -> DataFrame:
                       F.struct(F.array().cast("array<struct<key:struct<doc_id:bigint,size:bigint>,up:int>>").alias("done"),
                                F.lit(None).cast(unit).alias("open")),
                       _duel).alias("fold")))
-        folded = cut_lineage(folded)
+        folded = settle(folded)
         some = folded.select("source", F.explode("fold.done").alias("one")).select("source", "one.key", "one.up")
         done = some if done is None else done.union(some)
         units, level = folded.select("source", "fold.open.*"), level + 1

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retention.session import cut_lineage
+from retention.llm.storage import settle
 
 PROJECTIONS = 64
 #: A vector is verified once it lies in this share of the query's windows.
@@ -84,7 +84,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20
     null, zero or non-finite vectors take no part; a repeated id counts once, with its smallest
     vector; a shorter vector counts as filled up with zeros. Empty tables give an empty result.
     """
-    vectors, queries = cut_lineage(usable(vectors)), cut_lineage(usable(queries))
+    vectors, queries = settle(usable(vectors)), settle(usable(queries))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2))
     n, longest, width = vectors.agg(F.count("id"), F.max(length), F.max(F.size("vector"))).first()
     blocks, parts = max(1, -(-n // BLOCK_ROWS)), max(1, -(-queries.count() // QUERY_ROWS))

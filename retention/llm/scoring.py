@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention.llm.exchange import CHUNK, chunked
+from retention.llm.storage import settle
 from retention.llm.trie import STEP, WORD_BITS, SuccessorTrie
-from retention.session import cut_lineage
 
 CHUNK_BYTES, SHARD_BYTES = 16 << 20, 16 << 20
 DISCOUNT = 0.75
@@ -129,7 +129,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     asked = keyed.groupBy(CHUNK).applyInArrow(ask, "chunk long, shard long, words array<long>, word_counts array<int>, "
                                                      "contexts array<long>, pairs array<long>, pair_counts array<int>")
-    answers = cut_lineage(asked.groupBy("shard").applyInArrow(
+    answers = settle(asked.groupBy("shard").applyInArrow(
         _answer, "chunk long, shard long, words array<long>, pairs array<int>, total long, distinct long"))
     total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 

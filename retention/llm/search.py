@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retention.llm.exchange import CHUNK, chunked
+from retention.llm.storage import settle
 from retention.llm.text import ranges
-from retention.session import cut_lineage
 
 K1, B = 1.2, 0.75
 SHARD_BYTES, QUERY_BYTES = 24 << 20, 12 << 20
@@ -103,7 +103,7 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
         return pa.table({"term": pa.array([None, *terms.tolist()], pa.int64()), "n": np.append(len(lengths), counts),
                          "words": np.append(lengths.sum(), np.zeros(len(counts), np.int64))})
 
-    seen = cut_lineage(keyed.groupBy(CHUNK).applyInArrow(frequencies, "term long, n long, words long")
+    seen = settle(keyed.groupBy(CHUNK).applyInArrow(frequencies, "term long, n long, words long")
                        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("words").alias("words")))
     total, words = (seen.where(F.col("term").isNull()).select("n", "words").first() or (0, 0))
     mean = max(words, 1) / max(total, 1)
@@ -120,7 +120,7 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
               .select("query_id", F.col("own.term").alias("terms"), F.col("own.weight").alias("weights"),
                       F.pmod(F.xxhash64("query_id"), F.lit(parts)).alias("part")))
     shards = keyed.agg(F.max(CHUNK)).first()[0]
-    wanted = cut_lineage(wanted).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards or 0).cast("long"))))
+    wanted = settle(wanted).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards or 0).cast("long"))))
     held = keyed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     def found(rows: pa.Table, asked: pa.Table) -> pa.Table:

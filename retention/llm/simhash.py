@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention.llm.graph import components, merge_labels
-from retention.session import cut_lineage
+from retention.llm.storage import settle
 
 BITS = 64
 #: Blocks on which two linked fingerprints surely agree; they form the top of each trie.
@@ -139,8 +139,8 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     bits, itself included. A null text or one without words has fingerprint zero and is linked like
     any other; repeated rows stay repeated; null ids never name a group unless it has no other.
     """
-    own = cut_lineage(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")))
-    distinct = cut_lineage(own.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    own = settle(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")))
+    distinct = settle(own.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     roots = components(near_links(distinct, distance))
     grouped = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
                .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
