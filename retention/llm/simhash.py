@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from retention.llm.graph import components, merge_labels
 from retention.llm.storage import settle
+from retention.llm.text import ranges
 
 BITS = 64
 #: Blocks on which two linked fingerprints surely agree; they form the top of each trie.
 KEPT_BLOCKS = 2
-#: Node pairs that a task holds at once.
-FRONTIER = 1 << 19
+#: Two nodes are compared fingerprint by fingerprint once they have at most so many pairs.
+LEAF = 64
+#: Fingerprint pairs, and pairs of nodes, that are handled at once.
+FRONTIER, PAIRS = 1 << 20, 1 << 14
 
 
 def fingerprint_of(words: list[bytes], shingle: int, hashed) -> int:
@@ -68,46 +71,61 @@ def trie_tops(distance: int, kept: int = KEPT_BLOCKS) -> list[int]:
 def join_tries(tops: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (item, item) that join all fingerprints of one top node within ``distance`` bits of each other.
 
-    ``prints`` (uint64) must be sorted by (top, print). A trie node is a range of this order. Pairs
-    whose two nodes already belong to one component are skipped.
+    ``prints`` (uint64) must be sorted by (top, print), so that a trie node is a range of this order.
     """
-    n = len(prints)
-    labels = np.arange(n)
+    labels = np.arange(len(prints))
     cuts = np.flatnonzero(np.concatenate([[True], tops[1:] != tops[:-1], [True]]))
-    lo, hi = cuts[:-1], cuts[1:]
-    many = hi - lo > 1
-    lo, hi = lo[many], hi[many]
-    # Depth first in blocks: (depth, left node, right node, bits that differ so far).
-    stack = [(0, lo[i:i + FRONTIER], hi[i:i + FRONTIER], lo[i:i + FRONTIER], hi[i:i + FRONTIER],
-              np.zeros(len(lo[i:i + FRONTIER]), np.int8)) for i in range(0, len(lo), FRONTIER)]
+    first, size = cuts[:-1], np.diff(cuts)
+    small = (size > 1) & (size <= LEAF)
+    for some in np.array_split(np.flatnonzero(small), int(size[small].sum()) * LEAF // FRONTIER + 1):
+        labels = _join_leaves(labels, prints, first[some], size[some], first[some], size[some], distance)
+    for a, n in zip(first[size > LEAF].tolist(), size[size > LEAF].tolist()):
+        labels[a:a + n] = a + _join_node(prints[a:a + n], distance)
+    items = np.flatnonzero(labels != np.arange(len(prints)))
+    return items, labels[items]
+
+
+def _join_leaves(labels: np.ndarray, prints: np.ndarray, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray,
+                 distance: int) -> np.ndarray:
+    """Labels after comparing the fingerprints of each pair of small nodes a and b."""
+    left = ranges(a, n_a)
+    times = np.repeat(n_b, n_a)
+    left, right = np.repeat(left, times), ranges(np.repeat(b, n_a), times)
+    near = (left < right) & (np.bitwise_count(prints[left] ^ prints[right]) <= distance)
+    return merge_labels(labels, left[near], right[near])
+
+
+def _join_node(prints: np.ndarray, distance: int) -> np.ndarray:
+    """Component of each of one node's sorted fingerprints, by descending into pairs of its subtries.
+
+    Pairs whose two sides already belong to one component are skipped, so a dense group of near copies is
+    joined without looking at all of its pairs.
+    """
+    labels = np.arange(len(prints))
+    root = np.array([0]), np.array([len(prints)])
+    # Depth first: (depth, left node, right node, bits that differ so far).
+    stack = [(0, *root, *root, np.zeros(1, np.int64))]
     while stack:
         depth, al, ah, bl, bh, off = stack.pop()
         changes = np.concatenate([[0], np.cumsum(labels[1:] != labels[:-1])])
-        joined = (changes[al] == changes[ah - 1]) & (changes[bl] == changes[bh - 1]) & (labels[al] == labels[bl])
-        leaf = (ah - al == 1) & (bh - bl == 1) & ~joined
-        a, b = al[leaf], bl[leaf]
-        near = np.bitwise_count(prints[a] ^ prints[b]) <= distance
-        labels = merge_labels(labels, a[near], b[near])
-        go = ~(joined | leaf)
+        go = ~((changes[al] == changes[ah - 1]) & (changes[bl] == changes[bh - 1]) & (labels[al] == labels[bl]))
         al, ah, bl, bh, off = al[go], ah[go], bl[go], bh[go], off[go]
+        leaf = (ah - al) * (bh - bl) <= LEAF
+        if leaf.any():
+            labels = _join_leaves(labels, prints, al[leaf], (ah - al)[leaf], bl[leaf], (bh - bl)[leaf], distance)
+        al, ah, bl, bh, off = al[~leaf], ah[~leaf], bl[~leaf], bh[~leaf], off[~leaf]
         if not len(al) or depth == BITS:
             continue
-        bit = np.uint64(BITS - 1 - depth)
-        ones = np.concatenate([[0], np.cumsum((prints >> bit) & np.uint64(1))]).astype(np.int64)
+        ones = np.concatenate([[0], np.cumsum((prints >> np.uint64(BITS - 1 - depth)) & np.uint64(1))]).astype(np.int64)
         am, bm = ah - (ones[ah] - ones[al]), bh - (ones[bh] - ones[bl])
-        same = (al == bl) & (ah == bh)
-        next_ = [(al, am, bm, bh, off + 1), (am, ah, bl, bm, off + 1), (al, am, bl, bm, off), (am, ah, bm, bh, off)]
-        for k, (pl, ph, ql, qh, o) in enumerate(next_):
-            keep = (ph > pl) & (qh > ql) & (o <= distance)
-            if k == 1:
-                keep &= ~same
-            keep &= ~((pl == ql) & (ph - pl == 1))
-            at = np.flatnonzero(keep)
-            # The pairs without a new difference are on top of the stack and join close relatives first.
-            stack += [(depth + 1, pl[i], ph[i], ql[i], qh[i], o[i]) for s in range(0, len(at), FRONTIER)
-                      if len(i := at[s:s + FRONTIER])]
-    items = np.flatnonzero(labels != np.arange(n))
-    return items, labels[items]
+        twins = (al == bl) & (ah == bh)
+        # The pairs without a new difference come last, so they are taken first and join close relatives.
+        for k, (pl, ph, ql, qh, o) in enumerate([(al, am, bm, bh, off + 1), (am, ah, bl, bm, off + 1), (am, ah, bm, bh, off),
+                                                 (al, am, bl, bm, off)]):
+            at = np.flatnonzero((ph > pl) & (qh > ql) & (o <= distance) & ~(twins & (k == 1)))
+            stack += [(depth + 1, pl[i], ph[i], ql[i], qh[i], o[i]) for s in range(0, len(at), PAIRS)
+                      if len(i := at[s:s + PAIRS])]
+    return labels
 
 
 def near_links(prints: DataFrame, distance: int) -> DataFrame:
