@@ -22,7 +22,7 @@ from retention.llm.exchange import CHUNK, chunked
 from retention.llm.storage import settle
 from retention.llm.trie import STEP, WORD_BITS, SuccessorTrie
 
-CHUNK_BYTES, SHARD_BYTES = 16 << 20, 16 << 20
+CHUNK_BYTES, SHARD_BYTES = 10 << 20, 12 << 20
 DISCOUNT = 0.75
 #: Weight of the word before; the rest is for the word's share in all texts.
 CONTEXT_WEIGHT = 0.2
@@ -98,7 +98,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     first = np.arange(len(asked)) == 0
     return pa.table({"chunk": asked["chunk"], "shard": asked["shard"],
                      "words": _lists(totals[place], n_words, pa.int64()),
-                     "pairs": _lists(trie.find(contexts, after, of).astype(np.int32), n_pairs, pa.int32()),
+                     "pairs": _lists(trie.find(contexts, after, of).astype(np.int16), n_pairs, pa.int16()),
                      "total": first * totals.sum(), "distinct": first * (totals > 0).sum()})
 
 
@@ -130,7 +130,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     asked = keyed.groupBy(CHUNK).applyInArrow(ask, "chunk long, shard long, words array<long>, word_counts array<int>, "
                                                      "contexts array<long>, pairs array<long>, pair_counts array<int>")
     answers = settle(asked.groupBy("shard").applyInArrow(
-        _answer, "chunk long, shard long, words array<long>, pairs array<int>, total long, distinct long"))
+        _answer, "chunk long, shard long, words array<long>, pairs array<short>, total long, distinct long"))
     total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     def summed(texts: pa.Table, answers: pa.Table) -> pa.Table:

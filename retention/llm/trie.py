@@ -11,9 +11,9 @@ from __future__ import annotations
 import numpy as np
 
 #: Logarithms to base 10 are stored in steps of this size.
-STEP = 1 / 4096
+STEP = 1 / 2048
 #: Bits of a word's hash that tell the successors of one context apart.
-WORD_BITS = 40
+WORD_BITS = 32
 
 
 class EliasFano:
