@@ -28,25 +28,32 @@ from retention.llm.text import byte_chunks, ranges
 #: The split pattern that belongs to the rank files: contractions, letters, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces up to this many bytes are contracted one pair a step; longer ones at every separate
+#: Pieces of up to this many bytes (a place fits 6 bits) are contracted one pair a step; longer ones at every separate
 #: occurrence of the pair, so that a run of a hundred thousand equal signs takes few steps.
 SHORT_PIECE = 64
 
-#: Pieces remembered between batches of one partition; beyond it the memory starts anew.
-REMEMBERED = 600_000
+#: Pieces a worker remembers between batches; beyond it only those seen in several batches stay.
+REMEMBERED = 500_000
 
 ONE_PAIR_A_STEP = """
-WITH RECURSIVE state(step, word, pos, tok) AS (
-  SELECT 0, word, pos, tok FROM pieces
+WITH RECURSIVE state(step, word, pos, tok, next, id) AS (
+  SELECT 0, p.*, m.id
+  FROM (SELECT word, pos, tok, lead(tok) OVER (PARTITION BY word ORDER BY pos) AS next FROM pieces) p
+  LEFT JOIN merges m ON m.l = p.tok AND m.r = p.next
   UNION ALL
-  SELECT step + 1, word, pos, CASE WHEN pos = spot THEN pair ELSE tok END
-  FROM (SELECT step, word, pos, tok, best // 4294967296 AS pair, best % 4294967296 AS spot,
-               lag(pos) OVER (PARTITION BY word ORDER BY pos) AS before
-        FROM (SELECT s.*, min(m.id::BIGINT * 4294967296 + pos) OVER (PARTITION BY word) AS best
-              FROM (SELECT *, lead(tok) OVER (PARTITION BY word ORDER BY pos) AS next FROM state) s
-              LEFT JOIN merges m ON m.l = s.tok AND m.r = s.next)
-        WHERE best IS NOT NULL)
-  WHERE before IS NULL OR before <> spot)
+  SELECT s.*, m.id
+  FROM (SELECT step + 1 AS step, word, pos,
+               CASE WHEN pos = spot THEN pair ELSE tok END::INTEGER AS tok,
+               CASE WHEN pos = spot THEN second WHEN after = spot THEN pair
+                    ELSE next END::INTEGER AS next
+        FROM (SELECT *, best >> 6 AS pair, best & 63 AS spot
+              FROM (SELECT *, min((id << 6) + pos) OVER w AS best, lag(pos) OVER w AS before,
+                           lead(pos) OVER w AS after, lead(next) OVER w AS second
+                    FROM state
+                    WINDOW w AS (PARTITION BY word ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+              WHERE best IS NOT NULL)
+        WHERE before IS DISTINCT FROM spot) s
+  LEFT JOIN merges m ON m.l = s.tok AND m.r = s.next)
 SELECT word, tok FROM state JOIN (SELECT word AS w, max(step) AS last FROM state GROUP BY word)
   ON word = w AND step = last
 ORDER BY word, pos
@@ -98,18 +105,25 @@ class _Encoder:
         left, right, made = (pa.array(x, pa.int32()) for x in zip(*merges)) if merges else [pa.array([], pa.int32())] * 3
         self.db.register("rows", pa.table({"l": left, "r": right, "id": made}))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM rows")
-        self._forget()
-
-    def _forget(self):
         self.known: dict[str, int] = {}
         self.tokens, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.batches = np.zeros(0, np.int64)  # in which a piece was seen
+
+    def _forget_rare(self):
+        often = self.batches > 1
+        place = np.cumsum(often) - 1
+        self.known = {piece: int(place[i]) for piece, i in self.known.items() if often[i]}
+        self.tokens = self.tokens[ranges(self.starts[often], self.lengths[often])]
+        self.lengths = self.lengths[often]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.batches = np.ones(len(self.lengths), np.int64)
 
     def _contract(self, pieces: list[bytes], sql: str) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all pieces one after the other, and how many each piece has."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         self.db.register("pieces", pa.table({
             "word": np.repeat(np.arange(len(pieces), dtype=np.int32), lengths),
-            "pos": np.arange(lengths.sum(), dtype=np.int32),
+            "pos": ranges(np.zeros(len(pieces)), lengths).astype(np.int32),
             "tok": self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]}))
         found = self.db.execute(sql).fetchnumpy()
         return np.asarray(found["tok"], np.int32), np.bincount(found["word"], minlength=len(pieces))
@@ -131,6 +145,7 @@ class _Encoder:
             first = len(self.starts)
             self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
+            self.batches = np.concatenate([self.batches, np.zeros(len(some), np.int64)])
             self.tokens = np.concatenate([self.tokens, tokens])
             self.known.update((pieces[i], first + k) for k, i in enumerate(some))
 
@@ -140,22 +155,34 @@ class _Encoder:
         codes, pieces = pd.factorize(np.array([p for f in found for p in f], dtype=object))
         del found
         if len(self.known) > REMEMBERED:
-            self._forget()
+            self._forget_rare()
         self._learn([p for p in pieces if p not in self.known])
-        own = np.fromiter((self.known[p] for p in pieces), np.int64, len(pieces))[codes] if len(pieces) else codes
+        own = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        self.batches[own] += 1
+        own = own[codes]
         lengths = self.lengths[own]
         tokens = self.tokens[ranges(self.starts[own], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))
 
 
+_encoders: list[_Encoder] = []
+
+
+def _own_encoder(ranks: dict[bytes, int]) -> _Encoder:
+    """The worker process's encoder, kept from one partition to the next."""
+    if not _encoders or _encoders[0].ranks is not ranks:
+        _encoders[:] = [_Encoder(ranks)]
+    return _encoders[0]
+
+
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of every whole text, as the rank file's own tokenizer gives them without special tokens."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(shared.value)
+        encoder = _own_encoder(shared.value)
         for batch in batches:
             parts = [encoder.encode(part) for part in byte_chunks(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
