@@ -62,12 +62,12 @@ class _Chunk:
         some = np.repeat(learnt, self.lengths)
         return (np.bincount(self.tokens[some], minlength=len(self.words)), np.bincount(self.pair[some], minlength=len(self.pairs)))
 
-    def question(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Places of the shard's words and pairs, the pairs' contexts, and pairs as place of context << WORD_BITS | word."""
+    def question(self, shard: int) -> tuple[np.ndarray, ...]:
+        """Places of the shard's words and pairs; the pairs' contexts, how many pairs each has, and the words after it."""
         word, pair = np.flatnonzero(self.word_shard == shard), np.flatnonzero(self.pair_shard == shard)
-        contexts, of = np.unique(self.pairs[pair] >> 32, return_inverse=True)
+        contexts, followed = np.unique(self.pairs[pair] >> 32, return_counts=True)
         after = self.words[self.pairs[pair] & 0xFFFFFFFF] & ((1 << WORD_BITS) - 1)
-        return word, pair, self.words[contexts], (of << WORD_BITS) | after
+        return word, pair, self.words[contexts], followed, after.astype(np.uint32).view(np.int32)
 
 
 def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +85,11 @@ def _answer(asked: pa.Table) -> pa.Table:
     words, n_words = _flat(asked["words"])
     keys, place = np.unique(words, return_inverse=True)
     totals = np.bincount(place, _flat(asked["word_counts"])[0], len(keys)).astype(np.int64)
-    contexts, n_contexts = _flat(asked["contexts"])
+    contexts = _flat(asked["contexts"])[0]
     pairs, n_pairs = _flat(asked["pairs"])
     counts = _flat(asked["pair_counts"])[0]
-    of = (pairs >> WORD_BITS) + np.repeat(np.cumsum(n_contexts) - n_contexts, n_pairs)
-    after = pairs & ((1 << WORD_BITS) - 1)
+    of = np.repeat(np.arange(len(contexts)), _flat(asked["followed"])[0])
+    after = pairs.view(np.uint32).astype(np.int64)
     nodes, node = np.unique(contexts, return_inverse=True)
     seen = counts > 0
     learnt, at = np.unique((node[of[seen]] << WORD_BITS) | after[seen], return_inverse=True)
@@ -119,16 +119,16 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         word_counts, pair_counts = own.counts(np.asarray(rows["learnt"]))
         out = []
         for shard in range(shards):
-            word, pair, contexts, pairs = own.question(shard)
+            word, pair, contexts, followed, pairs = own.question(shard)
             out.append({"chunk": rows[CHUNK][0].as_py(), "shard": shard, "words": own.words[word], "word_counts": word_counts[word],
-                        "contexts": contexts, "pairs": pairs, "pair_counts": pair_counts[pair]})
+                        "contexts": contexts, "followed": followed, "pairs": pairs, "pair_counts": pair_counts[pair]})
         kinds = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("words", pa.list_(pa.int64())),
                            ("word_counts", pa.list_(pa.int32())), ("contexts", pa.list_(pa.int64())),
-                           ("pairs", pa.list_(pa.int64())), ("pair_counts", pa.list_(pa.int32()))])
+                           ("followed", pa.list_(pa.int32())), ("pairs", pa.list_(pa.int32())), ("pair_counts", pa.list_(pa.int32()))])
         return pa.Table.from_pylist(out, kinds)
 
     asked = keyed.groupBy(CHUNK).applyInArrow(ask, "chunk long, shard long, words array<long>, word_counts array<int>, "
-                                                     "contexts array<long>, pairs array<long>, pair_counts array<int>")
+                                                     "contexts array<long>, followed array<int>, pairs array<int>, pair_counts array<int>")
     answers = settle(asked.groupBy("shard").applyInArrow(
         _answer, "chunk long, shard long, words array<long>, pairs array<short>, total long, distinct long"))
     total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
