@@ -37,6 +37,13 @@ def typed_literal(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the result keeps the left side's key columns."""
+    own = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(own, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def attach(df: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``df`` with the columns of ``totals`` added.
 
@@ -46,7 +53,7 @@ def attach(df: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     if keys:
-        return df.join(bounded_broadcast(totals), keys)
+        return null_safe_join(df, bounded_broadcast(totals), keys)
     rows = totals.collect()
     if len(rows) != 1:
         raise ValueError(f"a global total has one row, got {len(rows)}")

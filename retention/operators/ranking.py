@@ -14,19 +14,16 @@ Small groups (up to ``rows_per_bucket`` rows) take the single-window path direct
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retention.operators.attach import attach, bounded_broadcast, typed_literal
+from retention.operators.attach import attach, bounded_broadcast, null_safe_join, typed_literal
 
 KEY = "_rank_key"
 BUCKET = "_rank_bucket"
-MAX_BUCKETS = 4096
-MAX_GROUPS = 100_000
 
 
 def _key(df: DataFrame, order: Sequence[tuple[str, bool]]) -> Column:
@@ -58,16 +55,12 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[
     ``order`` is a list of (column, descending); its last column must make the order total
     within a group (a unique id), so the rank is fully determined. NULLs sort last.
     """
-    spark = df.sparkSession
     part = list(partition_by)
     keyed = df.withColumn(KEY, _key(df, order))
     sums = list(sums)
 
-    counts = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_n")).collect() if part else \
-        [T.Row(_n=keyed.count())]
-    if len(counts) > MAX_GROUPS:
-        raise ValueError(f"{len(counts)} ranking groups exceed the supported {MAX_GROUPS}")
-    biggest = max((r["_n"] for r in counts), default=0)
+    counts = keyed.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    biggest = counts.agg(F.max("_n")).first()[0] or 0
 
     if biggest <= rows_per_bucket:
         w = Window.partitionBy(*part).orderBy(KEY) if part else Window.orderBy(KEY)
@@ -79,15 +72,8 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[
 
     # Bucket edges per group from a deterministic sample of sort keys.
     key_type = keyed.schema[KEY].dataType
-    grp_schema = [keyed.schema[p] for p in part]
-    plan_rows = []
-    for r in counts:
-        nb = min(MAX_BUCKETS, max(1, math.ceil(r["_n"] / rows_per_bucket)))
-        rate = min(1.0, nb * oversample / max(r["_n"], 1))
-        plan_rows.append(tuple(r[p] for p in part) + (nb, rate))
-    plan_schema = T.StructType(grp_schema + [T.StructField("_nb", T.IntegerType()),
-                                              T.StructField("_rate", T.DoubleType())])
-    plan = F.broadcast(spark.createDataFrame(plan_rows, plan_schema))
+    buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("int")
+    plan = counts.select(*part, buckets.alias("_nb"), F.least(F.lit(1.0), buckets * oversample / F.col("_n")).alias("_rate"))
     u = (F.pmod(F.xxhash64(*[F.col(c) for c, _ in order], F.lit(7919)), F.lit(1 << 30))
          .cast("double") / F.lit(float(1 << 30)))
     sampled = attach(keyed, plan, part) \
@@ -97,20 +83,16 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[
                .select(*part, F.when(F.col("_nb") > 1, F.expr(
                    "transform(sequence(1, _nb - 1), i -> _s[cast(floor(i * size(_s) / _nb) as int)])"))
                    .otherwise(F.array().cast(T.ArrayType(key_type))).alias("_edges")))
-    edge_rows = edge_df.collect()
-    edge_schema = T.StructType(grp_schema + [T.StructField("_edges", T.ArrayType(key_type))])
-    edges = F.broadcast(spark.createDataFrame(edge_rows, edge_schema))
     if part:
-        with_edges = keyed.join(edges, part, "left")
+        with_edges = null_safe_join(keyed, bounded_broadcast(edge_df), part, "left")
     else:
-        only = edge_rows[0]["_edges"] if edge_rows else []
-        with_edges = keyed.withColumn("_edges", typed_literal(only, T.ArrayType(key_type)))
+        edge_row = edge_df.first()
+        with_edges = keyed.withColumn("_edges", typed_literal(edge_row["_edges"] if edge_row else [], T.ArrayType(key_type)))
     bucketed = with_edges \
         .withColumn(BUCKET, F.size(F.filter(F.coalesce(F.col("_edges"), F.array().cast(
             T.ArrayType(key_type))), lambda e: e <= F.col(KEY)))).drop("_edges")
 
-    # Bucket totals -> exclusive offsets: a running sum over the buckets of each group (at
-    # most MAX_BUCKETS rows per group), computed by Spark rather than on the driver.
+    # Bucket totals -> exclusive offsets: a running sum over the buckets of each group, computed by Spark rather than on the driver.
     tot = (bucketed.groupBy(*part, BUCKET)
            .agg(F.count(F.lit(1)).alias("_rank_cnt"), *[F.sum(s).alias(f"_t_{s}") for s in sums]))
     before = (Window.partitionBy(*part) if part else Window.partitionBy()).orderBy(BUCKET) \
@@ -121,7 +103,7 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order: Sequence[tuple[
         typ = "double" if isinstance(dtype, (T.DoubleType, T.FloatType)) else "bigint"
         offset_cols.append(F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).cast(typ).alias(f"_off_{s}"))
     offsets = bounded_broadcast(tot.select(*part, BUCKET, *offset_cols))
-    joined = bucketed.join(offsets, part + [BUCKET], "left")
+    joined = null_safe_join(bucketed, offsets, part + [BUCKET], "left")
     w = Window.partitionBy(*part, BUCKET).orderBy(KEY)
     wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumn(rank_col, (F.col("_off_c") + F.row_number().over(w)).cast("bigint"))

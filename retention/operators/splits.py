@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -47,7 +49,7 @@ def random_split(ids: DataFrame, id_col: str, fractions=(0.7, 0.15), seed: int =
         .withColumn("_u", hash_uniform(F.col(id_col), seed))
     n = distinct.count()
     ranked = rank_rows(distinct, [], [("_u", False), (id_col, False)], **rank_opts)
-    cut1, cut2 = int(f_train * n), int((f_train + f_val) * n)
+    cut1, cut2 = int(Fraction(str(f_train)) * n), int((Fraction(str(f_train)) + Fraction(str(f_val))) * n)
     split = F.when(F.col("rank") <= cut1, "train").when(F.col("rank") <= cut2, "val").otherwise("test")
     return ranked.select(id_col, split.alias("split"))
 

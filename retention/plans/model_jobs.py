@@ -276,7 +276,7 @@ def survival_frame(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF,
                    seed: int = 1337) -> DataFrame:
     """Member features at the cutoff inner-joined with censored labels; 80/20 split."""
     t = load_subscription(spark, base)
-    feats = feat.feature_matrix(risk_models.latest_registration(t["members"]), t["transactions"],
+    feats = feat.feature_matrix(risk_models.latest_registration(t["members"], cutoff), t["transactions"],
                                 t["user_logs"], cutoff)
     labels = feat.survival_labels(t["transactions"], cutoff, horizon)
     rows = feats.join(labels, "msno", "inner")
@@ -416,7 +416,7 @@ def score_batch(df: DataFrame, model, track: str, id_col: str, horizon: int | No
 def batch_scoring(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Score every member (risk and 45-day survival tracks) and every trial customer (uplift)."""
     t = load_subscription(spark, base)
-    members = feat.feature_matrix(risk_models.latest_registration(t["members"]), t["transactions"],
+    members = feat.feature_matrix(risk_models.latest_registration(t["members"], cutoff), t["transactions"],
                                   t["user_logs"], cutoff)
     risk = score_batch(members, fitted_risk_model(spark, base), "risk", "msno")
     survival = score_batch(members, fitted_survival_model(spark, base), "survival", "msno", horizon=45)

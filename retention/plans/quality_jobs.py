@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retention.functions.dates import DEFAULT_CUTOFF, as_date, yyyymmdd_to_date
 from retention.operators import quality as q
 from retention.sources.tables import SUBSCRIPTION_TABLES, load_subscription, read_raw, read_table
+from retention.session import job_folder
 
 
 def validate_subscription_tables(spark: SparkSession, base: str, mode: str = "report") -> DataFrame:
@@ -27,10 +28,12 @@ def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def entity_consistent_sample(spark: SparkSession, base: str, frac: float = 0.3, seed: int = 1337,
                              out_dir: str | None = None) -> DataFrame:
-    """Sample members by id and keep all their child rows; optionally write the four tables."""
+    """Sample members by id, keep all their child rows and write the four tables below ``out_dir``.
+
+    The folder defaults to one in the shared checkpoint folder.
+    """
     sampled = q.sample_members(load_subscription(spark, base), frac, seed)
-    if out_dir:
-        q.write_sample(sampled, out_dir)
+    q.write_sample(sampled, out_dir or job_folder(spark, "member-sample", base))
     return q.sample_counts(sampled)
 
 
@@ -41,8 +44,15 @@ def table_fingerprint(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def transaction_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return q.quarantined_rows(read_table(spark, base, "transactions"))
+def transaction_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write valid transactions and failing ones to separate tables; return the failing ones.
+
+    The tables ``clean`` and ``quarantine`` go below ``out_dir``, or else into the shared checkpoint folder.
+    """
+    transactions = read_table(spark, base, "transactions")
+    folder = out_dir or job_folder(spark, "transaction-quarantine", base)
+    q.write_quarantine(transactions, f"{folder}/clean", f"{folder}/quarantine")
+    return q.quarantined_rows(transactions)
 
 
 def member_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
