@@ -61,9 +61,9 @@ def search_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
             left, right = window(step)[:, :, q].T
             if step:
                 inner_left, inner_right = window(step - 1)[:, :, q].T
-                new = [o[i:j] for o, i, j in zip(order, left, inner_left)] + [o[i:j] for o, i, j in zip(order, inner_right, right)]
+                new = [o[i:j] for o, i, j in zip(order, left.tolist(), inner_left.tolist())] + [o[i:j] for o, i, j in zip(order, inner_right.tolist(), right.tolist())]
             else:
-                new = [o[i:j] for o, i, j in zip(order, left, right)]
+                new = [o[i:j] for o, i, j in zip(order, left.tolist(), right.tolist())]
             counts += np.bincount(np.concatenate(new), minlength=n)
             close = np.flatnonzero(counts >= enough)
             if len(close) >= wanted or (right - left).min() == n:
