@@ -32,8 +32,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: occurrence of the pair, so that a run of a hundred thousand equal signs takes few steps.
 SHORT_PIECE = 64
 
-#: Pieces a worker remembers between batches; beyond it only those seen in several batches stay.
-REMEMBERED = 500_000
+#: Pieces remembered between batches of one partition; beyond it only those seen in several batches stay.
+REMEMBERED = 300_000
 
 ONE_PAIR_A_STEP = """
 WITH RECURSIVE state(step, word, pos, tok, next, id) AS (
@@ -166,23 +166,13 @@ class _Encoder:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))
 
 
-_encoders: list[_Encoder] = []
-
-
-def _own_encoder(ranks: dict[bytes, int]) -> _Encoder:
-    """The worker process's encoder, kept from one partition to the next."""
-    if not _encoders or _encoders[0].ranks is not ranks:
-        _encoders[:] = [_Encoder(ranks)]
-    return _encoders[0]
-
-
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of every whole text, as the rank file's own tokenizer gives them without special tokens."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _own_encoder(shared.value)
+        encoder = _Encoder(shared.value)
         for batch in batches:
             parts = [encoder.encode(part) for part in byte_chunks(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
