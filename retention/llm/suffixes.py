@@ -24,9 +24,9 @@ from retention.llm.text import byte_chunks, flat_bytes, ranges
 
 #: Bytes of the gram that anchors a window.
 GRAM = 48
-CHUNK_BYTES, SLICE_BYTES = 16 << 20, 1 << 20
+CHUNK_BYTES, SLICE_BYTES, SHARD_BYTES = 8 << 20, 1 << 20, 32 << 20
 #: Suffixes that a shard sorts at once.
-SORTED_AT_ONCE = 1 << 20
+SORTED_AT_ONCE = 1 << 18
 #: A gram with more different runs than this has them cut into single windows, dealt by their own hash.
 HOT_RUNS = 50_000
 SETTLED, SEND, CUT = 1, 2, 4
@@ -240,7 +240,7 @@ def remove_repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     if not 2 * GRAM <= length <= 512:
         raise ValueError(f"length must be from {2 * GRAM} to 512 bytes")
     docs = docs.drop("n_bytes", "kept", "removed")
-    keyed, shards = chunked(docs, CHUNK_BYTES)
+    keyed, shards = chunked(docs, CHUNK_BYTES, SHARD_BYTES)
     texts = keyed.select("text", CHUNK)
 
     def ask(rows: pa.Table) -> pa.Table:
