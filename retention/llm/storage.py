@@ -1,7 +1,10 @@
-"""Intermediate results in the shared checkpoint folder."""
+"""Intermediate results in the shared checkpoint folder, and memory of Python workers."""
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from retention.session import cut_lineage
@@ -22,3 +25,15 @@ def settle(df: DataFrame) -> DataFrame:
         return cut_lineage(df.select("*"))
     finally:
         conf.set(_FREE_SHUFFLES, before)
+
+
+def tidy(result: pa.Table) -> pa.Table:
+    """Give the system back what the function that made ``result`` has freed.
+
+    Python workers outlive their stage, and would otherwise hold that memory beside the next stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+    return result

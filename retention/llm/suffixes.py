@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from retention.llm.exchange import CHUNK, chunked, shard_of
-from retention.llm.storage import settle
+from retention.llm.storage import settle, tidy
 from retention.llm.text import byte_chunks, flat_bytes, ranges
 
 #: Bytes of the gram that anchors a window.
@@ -313,14 +313,17 @@ def remove_repeated_strings(docs: DataFrame, length: int) -> DataFrame:
         return (rows.drop_columns([CHUNK]).append_column("n_bytes", pa.array(sizes, pa.int64()))
                 .append_column("kept", pa.array(kept, pa.binary())).append_column("removed", spans))
 
-    asked = texts.groupBy(CHUNK).applyInArrow(ask, "chunk long, shard long, grams array<long>, names array<long>, many array<boolean>")
-    classes = settle(asked.groupBy("shard").applyInArrow(classify_runs, "chunk long, names array<long>, what array<int>"))
+    asked = texts.groupBy(CHUNK).applyInArrow(lambda rows: tidy(ask(rows)), "chunk long, shard long, grams array<long>, names array<long>, many array<boolean>")
+    classes = settle(asked.groupBy("shard").applyInArrow(
+        lambda rows: tidy(classify_runs(rows)), "chunk long, names array<long>, what array<int>"))
     sent = texts.groupBy(CHUNK).cogroup(classes.groupBy("chunk")).applyInArrow(
-        send, "chunk long, shard long, grams array<long>, names array<long>, firsts array<long>, offsets array<long>, "
+        lambda rows, answers: tidy(send(rows, answers)), "chunk long, shard long, grams array<long>, names array<long>, firsts array<long>, offsets array<long>, "
               "counts array<long>, data binary")
-    spans = settle(sent.groupBy("shard").applyInArrow(sort, "chunk long, names array<long>, begins array<long>, ends array<long>"))
+    spans = settle(sent.groupBy("shard").applyInArrow(
+        lambda rows: tidy(sort(rows)), "chunk long, names array<long>, begins array<long>, ends array<long>"))
     settled = classes.selectExpr("chunk", "transform(filter(arrays_zip(names, what), x -> x.what & 1 = 1), x -> x.names) AS names")
     settled = settled.selectExpr("chunk", "names", "transform(names, x -> 0L) AS begins", "transform(names, x -> 65536L) AS ends")
     schema = StructType(docs.schema.fields).add("n_bytes", LongType()).add("kept", BinaryType()).add(
         "removed", ArrayType(ArrayType(LongType())))
-    return keyed.groupBy(CHUNK).cogroup(spans.union(settled).groupBy("chunk")).applyInArrow(cut, schema)
+    return keyed.groupBy(CHUNK).cogroup(spans.union(settled).groupBy("chunk")).applyInArrow(
+        lambda rows, answers: tidy(cut(rows, answers)), schema)
