@@ -35,5 +35,14 @@ def days_between(later: Column, earlier: Column) -> Column:
     return F.datediff(later, earlier)
 
 
+def dated_before(c: str, cutoff: str | dt.date) -> Column:
+    """Whether the integer YYYYMMDD column holds a real date before the cutoff.
+
+    Integers of real dates sort like the dates, so the plain comparison can be pushed into the scan.
+    """
+    day = as_date(cutoff)
+    return (F.col(c) < int(day.strftime("%Y%m%d"))) & (yyyymmdd_to_date(c) < F.lit(day))
+
+
 def cutoff_lit(cutoff: str | dt.date) -> Column:
     return F.lit(as_date(cutoff))

@@ -13,7 +13,7 @@ import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Imputer, ImputerModel, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +75,21 @@ def build_prep(train: DataFrame, numeric: list[str], strings: list[str],
     return Pipeline(stages=stages), names
 
 
+def align_inputs(df: DataFrame, prep: PipelineModel) -> DataFrame:
+    """``df`` with every column the fitted preparation reads; a missing one is added as NULL.
+
+    The preparation then fills it like any other missing value. Extra columns are ignored.
+    """
+    wanted = {}
+    for stage in prep.stages:
+        if isinstance(stage, ImputerModel):
+            wanted |= {c.removeprefix("_d_"): "double" for c in stage.getInputCols()}
+    wanted |= {c.removeprefix("_oh_").rsplit("_", 1)[0]: "string"
+               for c in prep.stages[-1].getInputCols() if c.startswith("_oh_")}
+    missing = {c: F.lit(None).cast(t) for c, t in wanted.items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
 def save_bundle(path: str, models: dict, meta: dict) -> None:
     """Persist fitted pyspark.ml models and a JSON sidecar (feature list, parameters, run id)."""
     from pyspark.sql import SparkSession

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retention.functions.dates import DEFAULT_CUTOFF, as_date, yyyymmdd_to_date
+from retention.functions.dates import dated_before, DEFAULT_CUTOFF, as_date, yyyymmdd_to_date
 from retention.functions.exprs import clip, flag, log1p_pos, safe_div
 
 WINDOWS = (7, 30, 90)
@@ -60,7 +60,7 @@ def transaction_features(transactions: DataFrame, cutoff: str | dt.date = DEFAUL
     t = (transactions
          .withColumn("_txn", yyyymmdd_to_date("transaction_date"))
          .withColumn("_exp", yyyymmdd_to_date("membership_expire_date"))
-         .where(F.col("_txn") < cut)
+         .where(dated_before("transaction_date", cutoff))
          .withColumn("_delta", F.col("plan_list_price") - F.col("actual_amount_paid")))
     latest = F.max_by(F.struct("plan_list_price", "actual_amount_paid"),
                       F.struct("_txn", "membership_expire_date", "actual_amount_paid",
@@ -118,7 +118,7 @@ def daily_listening(user_logs: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF
     """Roll raw log rows up to one row per (msno, date) before the cutoff (duplicates add up)."""
     d = yyyymmdd_to_date("date")
     return (user_logs.withColumn("_d", d)
-            .where(F.col("_d") < _cut(cutoff))
+            .where(dated_before("date", cutoff))
             .groupBy("msno", "_d")
             .agg(F.sum("num_100").alias("plays"), F.sum("num_unq").alias("unq"),
                  F.sum(sum(F.col(c) for c in PLAY_COLS)).alias("all_plays"),
@@ -196,7 +196,7 @@ def last_login_recency(user_logs: DataFrame, cutoff: str | dt.date = DEFAULT_CUT
     """Days since the last listening day before the cutoff, with 7/30-day inactivity flags."""
     cut = _cut(cutoff)
     last = (user_logs.withColumn("_d", yyyymmdd_to_date("date"))
-            .where(F.col("_d") < cut).groupBy("msno").agg(F.max("_d").alias("_last")))
+            .where(dated_before("date", cutoff)).groupBy("msno").agg(F.max("_d").alias("_last")))
     days = F.datediff(cut, F.col("_last")).cast("double")
     return last.select("msno", days.alias("days_since_last_login"),
                        flag(days >= 7).alias("inactive_7d"), flag(days >= 30).alias("inactive_30d"))

@@ -27,18 +27,14 @@ from retention.operators import survival_metrics as sm
 from retention.operators import uplift_metrics as um
 from retention.operators.ranking import rank_rows
 from retention.operators.splits import random_split
-from retention.session import job_folder
-from retention.sources.tables import SUBSCRIPTION_TABLES, load_subscription, read_trial, table_path
+from retention.session import job_folder, path_exists
+from retention.sources.tables import SUBSCRIPTION_TABLES, csv_path, load_subscription, read_table, read_trial, table_path
 
 SUBSCRIPTION_INPUTS = SUBSCRIPTION_TABLES
 
 
 def _inputs(base: str, names) -> list[str]:
-    return [table_path(base, n) for n in names]
-
-
-def _exists(path: str) -> bool:
-    return os.path.exists(path)
+    return [path(base, n) for n in names for path in (table_path, csv_path)]
 
 
 def _settings_tag(*parts) -> str:
@@ -53,7 +49,7 @@ def churn_feature_rows(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUT
     """Labelled feature rows at the cutoff (one per member), materialised once per input."""
     folder = os.path.join(job_folder(spark, "churn_features", *_inputs(base, SUBSCRIPTION_INPUTS)),
                           f"cutoff={cutoff}")
-    if not _exists(os.path.join(folder, "_SUCCESS")):
+    if not path_exists(spark, os.path.join(folder, "_SUCCESS")):
         t = load_subscription(spark, base)
         rows = risk_models.labelled_features(t["members"], t["transactions"], t["user_logs"],
                                              t["churn_labels"], cutoff)
@@ -70,8 +66,7 @@ def feature_snapshot_write(spark: SparkSession, base: str, cutoff: str = DEFAULT
     """
     out = out_dir or job_folder(spark, "feature_snapshots", *_inputs(base, SUBSCRIPTION_INPUTS))
     rows = churn_feature_rows(spark, base, cutoff).withColumn("cutoff", F.lit(cutoff))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("cutoff").parquet(out)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cutoff").parquet(out)
     return spark.read.parquet(out).where(F.col("cutoff") == cutoff)
 
 
@@ -91,7 +86,8 @@ def build_churn_feature_set(spark: SparkSession, base: str, cutoff: str = DEFAUL
 # ---------------------------------------------------------------- churn risk
 
 def _risk_data(spark, base, cutoff=DEFAULT_CUTOFF, seed=1337) -> DataFrame:
-    return risk_models.with_split(churn_feature_rows(spark, base, cutoff), seed)
+    ids = read_table(spark, base, "churn_labels").select("msno").distinct()
+    return risk_models.with_split(churn_feature_rows(spark, base, cutoff), seed, ids=ids)
 
 
 def fitted_risk_model(spark: SparkSession, base: str, estimator: str = "boosted_fast",
@@ -102,7 +98,7 @@ def fitted_risk_model(spark: SparkSession, base: str, estimator: str = "boosted_
     folder = os.path.join(job_folder(spark, "risk_model", *_inputs(base, SUBSCRIPTION_INPUTS)),
                           f"{estimator}-{calibration}-{cutoff}-"
                           f"{_settings_tag(risk_models.PRESETS[estimator])}")
-    if _exists(os.path.join(folder, "meta")):
+    if path_exists(spark, os.path.join(folder, "meta")):
         return risk_models.RiskModel.load(folder)
     model = risk_models.fit_risk_model(_risk_data(spark, base, cutoff), estimator, calibration)
     model.save(folder)
@@ -127,7 +123,7 @@ def fitted_listening_model(spark: SparkSession, base: str, estimator: str = "boo
         raise ValueError(f"unknown estimator {estimator!r}")
     folder = os.path.join(job_folder(spark, "listening_churn_model", *_inputs(base, ("user_logs", "churn_labels"))),
                           f"{estimator}-{calibration}-{cutoff}-{_settings_tag(risk_models.PRESETS[estimator])}")
-    if _exists(os.path.join(folder, "meta")):
+    if path_exists(spark, os.path.join(folder, "meta")):
         return risk_models.RiskModel.load(folder)
     t = load_subscription(spark, base)
     labels = risk_models.clean_labels(t["churn_labels"])
@@ -229,45 +225,41 @@ def sample_settings(n_trials: int, seed: int, space=SWEEP_SPACE) -> list[dict]:
 
 
 def risk_hyperparameter_sweep(spark: SparkSession, base: str, n_trials: int = 3, seed: int = 1337,
-                              max_rounds: int = 30, parallelism: int = 3) -> DataFrame:
+                              space=SWEEP_SPACE, rounds: int = 800, patience: int = 10, parallelism: int = 3,
+                              out_dir: str | None = None) -> DataFrame:
     """Seeded random search; trials run as concurrent Spark jobs over one cached frame.
 
-    Early stopping uses the first half of the validation slice and the trial is scored on
-    the second half, so the reported score is not the one the stopping rule optimised.
-    The best setting is refitted and scored once more; its row has ``refit = true``.
+    Early stopping uses the first half of the validation slice and the trial is scored on the
+    second half, so the reported score is not the one the stopping rule optimised. The best
+    setting is then refitted with the whole validation slice for stopping and calibrated; that
+    model is saved in ``best_model``, the trials in ``trials``. ``chosen`` marks its row.
     """
     data = _risk_data(spark, base).persist()
     halves = random_split(data.where(F.col("split") == "val").select("msno"), "msno", (0.5, 0.0), seed + 1)
-    data2 = data.join(halves.withColumnRenamed("split", "_half"), "msno", "left").withColumn(
+    halved = data.join(halves.withColumnRenamed("split", "_half"), "msno", "left").withColumn(
         "split", F.when(F.col("_half") == "test", "holdout").otherwise(F.col("split"))).drop("_half").persist()
-    settings = sample_settings(n_trials, seed)
-
-    def run(i_s):
-        i, s = i_s
-        preset = risk_models.BoostedPreset(step_size=s["step_size"], max_depth=s["max_depth"],
-                                           subsampling=s["subsampling"], feature_fraction=s["feature_fraction"],
-                                           rounds=max_rounds, patience=10, min_instances=s["min_instances"],
-                                           max_rounds=max_rounds)
-        m = risk_models.fit_risk_model(data2, preset=preset, calibration="none", seed=seed + i)
-        sc = m.predict(data2.where(F.col("split") == "holdout"), ["msno", "is_churn"])
-        auc = rm.auc_and_ap(sc, [], "p_raw", "is_churn").collect()[0]["auc"]
-        return (i, s, auc)
+    presets = [risk_models.BoostedPreset(**s, rounds=rounds, patience=patience) for s in sample_settings(n_trials, seed, space)]
+
+    def holdout_auc(preset):
+        m = risk_models.fit_risk_model(halved, preset=preset, calibration="none", seed=seed)
+        scored = m.predict(halved.where(F.col("split") == "holdout"), ["msno", "is_churn"])
+        return rm.auc_and_ap(scored, [], "p_raw", "is_churn").collect()[0]["auc"]
 
+    out = out_dir or job_folder(spark, "risk_sweep", *_inputs(base, SUBSCRIPTION_INPUTS))
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, enumerate(settings)))
-        best = max(results, key=lambda r: -1 if r[2] is None else r[2])
-        rows = [(i, s["step_size"], s["max_depth"], s["subsampling"], float(s["feature_fraction"]),
-                 s["min_instances"], auc, False) for i, s, auc in results]
-        _, bs, _ = run((best[0], best[1]))
-        rows.append((best[0], bs["step_size"], bs["max_depth"], bs["subsampling"], float(bs["feature_fraction"]),
-                     bs["min_instances"], best[2], True))
+            aucs = list(pool.map(holdout_auc, presets))
+        best = max(range(n_trials), key=lambda i: -1 if aucs[i] is None else aucs[i])
+        risk_models.fit_risk_model(data, preset=presets[best], seed=seed).save(os.path.join(out, "best_model"))
     finally:
-        data2.unpersist()
+        halved.unpersist()
         data.unpersist()
-    return spark.createDataFrame(rows, "trial long, step_size double, max_depth long, subsampling double, "
-                                       "feature_fraction double, min_instances long, holdout_auc double, "
-                                       "refit boolean")
+    rows = [(i, p.step_size, p.max_depth, p.subsampling, float(p.feature_fraction), p.min_instances, auc, i == best)
+            for i, (p, auc) in enumerate(zip(presets, aucs))]
+    trials = spark.createDataFrame(rows, "trial long, step_size double, max_depth long, subsampling double, "
+                                         "feature_fraction double, min_instances long, holdout_auc double, chosen boolean")
+    trials.write.mode("overwrite").parquet(os.path.join(out, "trials"))
+    return spark.read.parquet(os.path.join(out, "trials"))
 
 
 # ---------------------------------------------------------------- survival
@@ -289,7 +281,7 @@ def fitted_survival_model(spark: SparkSession, base: str, estimator: str = "cox"
     folder = os.path.join(job_folder(spark, "survival_model", *_inputs(base, ("members", "transactions",
                                                                                "user_logs"))),
                           f"{estimator}-{horizon}-{_settings_tag(surv_models.fit_cox.__defaults__, surv_models.fit_forest.__defaults__)}")
-    if _exists(os.path.join(folder, "meta")):
+    if path_exists(spark, os.path.join(folder, "meta")):
         return surv_models.load_survival(folder)
     data = survival_frame(spark, base, horizon=horizon)
     model = surv_models.fit_survival(data.where(F.col("split") == "train"), estimator, horizon)
@@ -344,9 +336,9 @@ def experiment_rows(spark: SparkSession, base: str) -> DataFrame:
 def fitted_uplift_model(spark: SparkSession, base: str, learner: str = "t") -> uplift_models.UpliftModel:
     if learner not in uplift_models.LEARNERS:
         raise ValueError(f"unknown learner {learner!r}")
-    folder = os.path.join(job_folder(spark, "uplift_model", table_path(base, "trial_customers")),
+    folder = os.path.join(job_folder(spark, "uplift_model", *_inputs(base, ["trial_customers"])),
                           f"{learner}-{_settings_tag(uplift_models.fit_uplift.__defaults__)}")
-    if _exists(os.path.join(folder, "meta")):
+    if path_exists(spark, os.path.join(folder, "meta")):
         return uplift_models.UpliftModel.load(folder)
     rows = experiment_rows(spark, base)
     model = uplift_models.fit_uplift(rows.where(F.col("fold") != 0), learner)
@@ -364,7 +356,7 @@ def _uplift_scores(spark, base, learner) -> DataFrame:
 def train_uplift_model(spark: SparkSession, base: str, learner: str = "t", out_dir: str | None = None) -> DataFrame:
     """Fit on folds 1-4, score fold 0; write scores, metric bundle and Qini curve."""
     scores = _uplift_scores(spark, base, learner)
-    out = out_dir or job_folder(spark, "train_uplift_model", table_path(base, "trial_customers"))
+    out = out_dir or job_folder(spark, "train_uplift_model", *_inputs(base, ["trial_customers"]))
     scores.write.mode("overwrite").parquet(os.path.join(out, learner, "test_scores"))
     saved = spark.read.parquet(os.path.join(out, learner, "test_scores")).withColumn("run_id", F.lit(learner))
     um.uplift_metric_bundle(saved).write.mode("overwrite").parquet(os.path.join(out, learner, "metrics"))
@@ -430,7 +422,6 @@ def retention_report(spark: SparkSession, base: str, out_dir: str | None = None)
     Returns one row per written table with its location and row count.
     """
     from retention.operators import policy as pol
-    from retention.sources.tables import read_table
     out = out_dir or job_folder(spark, "retention_report", *_inputs(
         base, (*SUBSCRIPTION_INPUTS, "trial_customers", "campaign_population")))
     tables = {

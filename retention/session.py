@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def get_spark(app_name: str = "retention", master: str | None = None,
@@ -36,14 +38,17 @@ def get_spark(app_name: str = "retention", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting always wins. Only when nothing is configured (a laptop or a
-    test run) a fresh private folder is created and registered.
+    The cluster's setting always wins. A fresh private folder is created only in local mode with
+    nothing configured (a laptop or a test run); a cluster without the setting is an error, as its
+    machines don't share local folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     path = tempfile.mkdtemp(prefix="retention-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -62,21 +67,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "retention-scratch", name)
 
 
-def input_tag(*paths: str) -> str:
-    """Short digest of input files (path, size, mtime) naming derived tables of those inputs."""
-    import hashlib
-    h = hashlib.sha1()
-    for p in paths:
-        p = os.path.abspath(p)
-        h.update(p.encode())
-        if os.path.exists(p):
-            for root, _, files in sorted(os.walk(p)) if os.path.isdir(p) else [("", [], [p])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
-    return h.hexdigest()[:16]
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whichever file system its path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def input_tag(spark: SparkSession, *paths: str) -> str:
+    """Short digest of input files (path, size, time of change) naming derived tables of those inputs."""
+    there = [p for p in paths if path_exists(spark, p)]
+    if not there:
+        return hashlib.sha1(repr(paths).encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(there)
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime")),
+                      F.sum(F.hash("path", "length", "modificationTime").cast("long"))).first()
+    return hashlib.sha1(repr((paths, tuple(state))).encode()).hexdigest()[:16]
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder under the shared checkpoint folder for one job's outputs over given inputs."""
-    return scratch_path(spark, f"{job}/{input_tag(*inputs)}")
+    return scratch_path(spark, f"{job}/{input_tag(spark, *inputs)}")

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retention.session import path_exists
+
 # Declared columns and Spark types of each raw table, in table order.
 MEMBERS = [("msno", "string"), ("city", "bigint"), ("bd", "bigint"), ("gender", "string"),
            ("registered_via", "bigint"), ("registration_init_time", "bigint")]
@@ -61,10 +63,16 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def _cast(name: str, typ: str, present: set[str]) -> Column:
-    if name not in present:
+def csv_path(base: str, name: str) -> str:
+    return os.path.join(base, f"{name}.csv")
+
+
+def _cast(name: str, typ: str, stored: dict[str, str]) -> Column:
+    if name not in stored:
         return F.lit(None).cast(typ).alias(name)
     c = F.col(f"`{name}`")
+    if stored[name] == typ and typ != "double":
+        return c        # a plain column, so filters on it reach the Parquet scan
     if typ == "double":
         # NaN is treated as a missing value everywhere (pandas semantics).
         c = c.try_cast("double")
@@ -79,15 +87,14 @@ def _cast(name: str, typ: str, present: set[str]) -> Column:
 
 def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Select the declared columns in declared order, try-casting each (undeclared dropped)."""
-    present = set(df.columns)
-    return df.select([_cast(n, t, present) for n, t in columns])
+    stored = dict(df.dtypes)
+    return df.select([_cast(n, t, stored) for n, t in columns])
 
 
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a table as stored: Parquet, else CSV with a header (all text)."""
-    pq = table_path(base, name)
-    csv = os.path.join(base, f"{name}.csv")
-    if os.path.exists(pq) or not os.path.exists(csv):
+    pq, csv = table_path(base, name), csv_path(base, name)
+    if path_exists(spark, pq) or not path_exists(spark, csv):
         # A missing Parquet path raises PATH_NOT_FOUND from Spark itself.
         return spark.read.parquet(pq)
     return spark.read.option("header", True).csv(csv)
@@ -104,18 +111,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_trial(spark: SparkSession, base: str, name: str = "trial_customers") -> DataFrame:
     """Read the experiment table: open schema of ``f*`` doubles plus treatment and outcome.
 
-    The stable row id is ``trial_id`` when present, else Parquet/CSV file name plus row
-    position inside the file.
+    The stable row id is ``trial_id`` when present. Otherwise it is a hash of the row's values and,
+    for repeated rows, of their number among equal rows, so it depends on neither file names nor order.
     """
     df = read_raw(spark, base, name)
     feats = feature_columns(df)
     cols = []
     if "trial_id" in df.columns:
-        cols.append(_cast("trial_id", "bigint", set(df.columns)))
+        cols.append(_cast("trial_id", "bigint", dict(df.dtypes)))
     else:
-        cols.append(F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-                    .alias("trial_id"))
-    present = set(df.columns)
+        values = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+        df = df.withColumn("_row", F.sha2(values, 256))
+        copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+        df = df.withColumn("_copy", copy)
+        cols.append(F.xxhash64("_row", "_copy").alias("trial_id"))
+    present = dict(df.dtypes)
     cols += [_cast(f, "double", present) for f in feats]
     cols += [_cast("treatment", "bigint", present), _cast("outcome", "bigint", present)]
     return df.select(cols)

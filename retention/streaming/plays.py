@@ -20,19 +20,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.session import scratch_path
+from retention.session import is_folder, path_exists, scratch_path
 from retention.sources.tables import PLAY_EVENTS, ddl
 
 LATENESS = "3 days"
 BUCKETS = (25, 50, 75, 985, 100)
 
 
-def read_play_stream(spark: SparkSession, base: str, name: str = "play_events",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(ddl(PLAY_EVENTS)).option("pathGlobFilter", f"{name}.parquet")
+def read_stream(spark: SparkSession, base: str, name: str, columns: list[tuple[str, str]],
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(ddl(columns))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    path = os.path.join(base, f"{name}.parquet")
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+
+
+def read_play_stream(spark: SparkSession, base: str, name: str = "play_events",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table as a stream, whether it is one file or a folder of part files."""
+    return read_stream(spark, base, name, PLAY_EVENTS, max_files_per_trigger)
 
 
 def read_play_batch(spark: SparkSession, base: str, name: str = "play_events") -> DataFrame:
@@ -100,7 +109,7 @@ def run_to_table(stream: DataFrame, out_path: str, checkpoint: str) -> None:
 
 
 def _has_rows(spark: SparkSession, path: str) -> bool:
-    return os.path.isdir(os.path.join(path, "_spark_metadata"))
+    return path_exists(spark, os.path.join(path, "_spark_metadata"))
 
 
 def finalise(spark: SparkSession, out_path: str, day_col: str, tail_from) -> DataFrame:
@@ -130,7 +139,7 @@ def _played_since(events: DataFrame, first_day) -> DataFrame:
 
 def job_folder(spark: SparkSession, job: str, base: str) -> str:
     """Per-input folder under the shared checkpoint folder for a job's output and progress."""
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
     return scratch_path(spark, f"{job}/{tag}")
 
 
