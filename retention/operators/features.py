@@ -369,3 +369,34 @@ SELECT msno,
        AND date_diff('day', DATE '2017-02-28', {_D.format(c='transaction_date')}) <= 90 THEN 1 END) IS NULL THEN 0 ELSE 1 END AS BIGINT) AS event_observed
 FROM transactions GROUP BY msno
 """
+
+
+def renewal_churn_labels(transactions: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF,
+                         horizon_days: int = 30) -> DataFrame:
+    """Churn labels from payments alone, for months without a label file.
+
+    Labelled are members whose membership, by their latest transaction up to the cutoff, expires within
+    the horizon after it. They churned unless they paid again no later than a horizon after the expiry.
+    """
+    if horizon_days <= 0:
+        raise ValueError("horizon_days must be positive")
+    cut = _cut(cutoff)
+    paid, expires = yyyymmdd_to_date("transaction_date"), yyyymmdd_to_date("membership_expire_date")
+    latest = F.max(F.when((paid <= cut) & expires.isNotNull(), F.struct(paid.alias("paid"), expires.alias("expires"))))
+    g = (transactions.where(dated_before("transaction_date", as_date(cutoff) + dt.timedelta(days=2 * horizon_days + 1)))
+         .groupBy("msno").agg(latest.alias("_last"), F.min(F.when((paid > cut) & (F.col("is_cancel") == 0), paid)).alias("_next")))
+    rows = g.select("msno", F.col("_last.expires").alias("expires_on"), "_next") \
+        .where((F.col("expires_on") > cut) & (F.col("expires_on") <= F.date_add(cut, horizon_days)))
+    renewed = F.when(F.col("_next") <= F.date_add("expires_on", horizon_days), F.col("_next"))
+    return rows.select("msno", "expires_on", renewed.alias("renewed_on"), renewed.isNull().cast("bigint").alias("is_churn"))
+
+
+RENEWAL_CHURN_LABELS_SQL = f"""
+WITH t AS (SELECT msno, {_D.format(c='transaction_date')} AS paid, {_D.format(c='membership_expire_date')} AS expires, is_cancel
+           FROM transactions),
+x AS (SELECT msno, expires AS expires_on FROM t WHERE paid <= DATE '2017-02-28' AND expires IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY msno ORDER BY paid DESC, expires DESC) = 1)
+SELECT x.msno, x.expires_on, min(t.paid) AS renewed_on, CAST(min(t.paid) IS NULL AS BIGINT) AS is_churn
+FROM x LEFT JOIN t ON t.msno = x.msno AND t.is_cancel = 0 AND t.paid > DATE '2017-02-28' AND t.paid <= x.expires_on + 30
+WHERE x.expires_on > DATE '2017-02-28' AND x.expires_on <= DATE '2017-02-28' + 30 GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retention.functions.dates import DEFAULT_CUTOFF
+from retention.operators import drift
 from retention.operators import features as feat
 from retention.sources.tables import read_table
 
@@ -40,3 +41,14 @@ def labelled_feature_rows(spark: SparkSession, base: str) -> DataFrame:
 def survival_labels(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF,
                     horizon_days: int = 90) -> DataFrame:
     return feat.survival_labels(read_table(spark, base, "transactions"), cutoff, horizon_days)
+
+
+def renewal_churn_labels(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF, horizon_days: int = 30) -> DataFrame:
+    return feat.renewal_churn_labels(read_table(spark, base, "transactions"), cutoff, horizon_days)
+
+
+def feature_drift_report(spark: SparkSession, base: str, baseline: str = "2016-12-31",
+                         current: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How far each payment and listening feature moved between two cutoffs."""
+    payments, logs = read_table(spark, base, "transactions"), read_table(spark, base, "user_logs")
+    return drift.distribution_shift(drift.feature_values(payments, logs, baseline), drift.feature_values(payments, logs, current))

@@ -136,7 +136,7 @@ def fitted_listening_model(spark: SparkSession, base: str, estimator: str = "boo
 def boosted_churn_classifier(spark: SparkSession, base: str, estimator: str = "boosted_fast") -> DataFrame:
     """Raw boosted-tree churn probability for every labelled member, with its split."""
     data = _risk_data(spark, base)
-    model = fitted_risk_model(spark, base, estimator, "none")
+    model = fitted_risk_model(spark, base, estimator)
     return model.predict(data, ["msno", "split"]).select("msno", "split", "p_raw")
 
 
@@ -319,6 +319,17 @@ def train_survival_model(spark: SparkSession, base: str, estimator: str = "cox",
     return saved
 
 
+def member_cancel_outlook(spark: SparkSession, base: str, days=(14, 30, 45, 50, 60, 90), cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Every member's probability of cancelling within each number of days after the cutoff."""
+    if not days or any(not 1 <= d <= 90 for d in days):
+        raise ValueError("days must be whole numbers from 1 to 90, at least one")
+    t = load_subscription(spark, base)
+    rows = feat.feature_matrix(risk_models.latest_registration(t["members"], cutoff), t["transactions"], t["user_logs"], cutoff)
+    stay = fitted_survival_model(spark, base).predict(rows, days, ["msno"])
+    cells = F.array(*[F.struct(F.lit(int(d)).alias("day"), (1.0 - F.col(f"s_{i + 1}")).alias("p_cancel")) for i, d in enumerate(days)])
+    return stay.select("msno", F.inline(cells))
+
+
 def cox_survival_model(spark: SparkSession, base: str) -> DataFrame:
     return _survival_predictions(spark, base, "cox")[0]
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.operators import prep, splits
-from retention.sources.tables import feature_columns, read_table, read_trial
+from retention.session import job_folder
+from retention.sources.tables import csv_path, feature_columns, read_table, read_trial, table_path
 
 
 def temporal_split(spark: SparkSession, base: str, train_cutoff: str = "2016-06-30",
@@ -107,3 +108,18 @@ SELECT column_name, CAST(count(*) FILTER (WHERE treatment = 1) AS BIGINT) AS n_t
   avg(value) FILTER (WHERE treatment = 1) - avg(value) FILTER (WHERE treatment = 0) AS diff
 FROM long GROUP BY column_name
 """
+
+
+def build_trial_feature_set(spark: SparkSession, base: str, threshold: float = 0.0, strategy: str = "median",
+                            out_dir: str | None = None) -> DataFrame:
+    """The experiment table ready for uplift training; writes it and the rows that were left out."""
+    t = read_trial(spark, base)
+    out = out_dir or job_folder(spark, "trial_feature_set", table_path(base, "trial_customers"), csv_path(base, "trial_customers"))
+    prep.model_ready(t, feature_columns(t), threshold, strategy).write.mode("overwrite").parquet(f"{out}/features")
+    t.where(~prep.valid_arm()).select("trial_id", "treatment", "outcome").write.mode("overwrite").parquet(f"{out}/left_out")
+    return spark.read.parquet(f"{out}/features")
+
+
+BUILD_TRIAL_FEATURE_SET_SQL = ("SELECT trial_id, " + ", ".join(
+    f"coalesce(f{i}, (SELECT median(f{i}) FROM trial_customers)) AS f{i}" for i in range(40))
+    + ", treatment, outcome FROM trial_customers WHERE treatment IN (0, 1) AND outcome IN (0, 1)")

@@ -38,6 +38,7 @@ SURVIVAL_SCORES = [("run_id", "string"), ("msno", "string"), ("split", "string")
 CAMPAIGN_POPULATION = [("customer_id", "bigint"), ("segment", "string"), ("risk_score", "double"),
                        ("uplift_score", "double"), ("base_outcome", "double"),
                        ("treatment_lift", "double")]
+SCORE_UPDATES = [("run_id", "string"), ("msno", "string"), ("batch_at", "timestamp"), ("p_churn", "double")]
 
 DECLARED = {
     "members": MEMBERS,
@@ -49,6 +50,7 @@ DECLARED = {
     "uplift_scores": UPLIFT_SCORES,
     "survival_scores": SURVIVAL_SCORES,
     "campaign_population": CAMPAIGN_POPULATION,
+    "score_updates": SCORE_UPDATES,
 }
 
 SUBSCRIPTION_TABLES = ("members", "transactions", "user_logs", "churn_labels")

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from retention.operators.drift import score_moves
 from retention.plans.model_jobs import fitted_listening_model, listening_model_rows, score_batch
 from retention.streaming.plays import (_played_since, daily_rollup_batch, daily_rollup_stream, job_folder,
-                                       read_play_batch, read_play_stream)
+                                       read_play_batch, read_play_stream, read_stream, run_to_table)
+from retention.sources.tables import SCORE_UPDATES, ddl
 
 # Reference day of the play stream (exclusive): listening windows end the day before.
 STREAM_CUTOFF = "2017-04-01"
@@ -123,3 +125,15 @@ def streaming_batch_scoring(spark: SparkSession, base: str, cutoff: str = STREAM
     score_path = os.path.join(folder, "scores")
     stream_scores = _read_if_written(spark, score_path)
     return latest_scores(stream_scores, open_scores)
+
+
+def member_churn_score_drift(spark: SparkSession, base: str, threshold: float = 0.1, out_dir: str | None = None) -> DataFrame:
+    """Share of members whose streamed churn score moved by more than the threshold, per run and day.
+
+    The stream appends new scores to the job's own table and keeps its progress, so a stopped job
+    goes on where it was. Late scores change earlier comparisons, hence these are made over the table.
+    """
+    folder = out_dir or job_folder(spark, "score_drift", base)
+    table = os.path.join(folder, "scores")
+    run_to_table(read_stream(spark, base, "score_updates", SCORE_UPDATES), table, os.path.join(folder, "checkpoint"))
+    return score_moves(spark.read.schema(ddl(SCORE_UPDATES)).parquet(table), threshold)
