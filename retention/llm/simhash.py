@@ -158,11 +158,33 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     any other; repeated rows stay repeated; null ids never name a group unless it has no other.
     """
     own = settle(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")))
-    distinct = settle(own.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    roots = components(near_links(distinct, distance))
-    grouped = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-               .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
+    grouped = _grouped(own.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), distance)
     least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     named = grouped.join(least, "root").select("fingerprint", "component_id")
     return own.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The row with the smallest ``doc_id`` of every near-duplicate group, with all its columns.
+
+    Groups are those of ``near_duplicates``, told apart by their texts: ids may be null or shared by
+    different texts. A null id is kept only if its group has no other; ties go to the smaller digest of the text.
+    """
+    digest = F.coalesce(F.md5("text"), F.lit(""))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
+    own = docs.select(fingerprints(F.col("text"), shingle).alias("fingerprint"), row.alias("row"))
+    kept = (_grouped(own.groupBy("fingerprint").agg(F.min("row").alias("least")), distance)
+            .groupBy("root").agg(F.min("least").alias("least"))
+            .select(F.col("least.doc_id").alias("kept_id"), F.col("least.digest").alias("kept_digest")))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    return (docs.withColumn("digest", digest).join(kept, same, "left_semi")
+            .dropDuplicates(["doc_id", "digest"]).select(docs.columns))
+
+
+def _grouped(distinct: DataFrame, distance: int) -> DataFrame:
+    """Add to distinct fingerprints the ``root`` of their group, which is one of its fingerprints."""
+    distinct = settle(distinct)
+    roots = components(near_links(distinct, distance))
+    return (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+            .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))

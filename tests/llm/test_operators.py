@@ -188,6 +188,15 @@ def test_pipeline_stages(spark, docs, no_docs):
             table.count()
 
 
+def test_near_duplicate_stage_keeps_different_texts_without_own_id(spark, rows):
+    import corpus_pipeline
+    texts = [r[1] for r in rows[1:7]]
+    ids = [None, None, None, 4, 4, 9]
+    table = spark.createDataFrame([*zip(ids, texts), (None, texts[0]), (None, texts[5]), (4, texts[3])], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, table, os.devnull)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(zip(ids, texts), key=str)
+
+
 def test_window_hashes_depend_on_content_only():
     items = np.random.default_rng(4).integers(0, 9, 300).astype(np.uint64)
     twice = np.concatenate([items, items])
