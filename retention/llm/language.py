@@ -89,12 +89,14 @@ def fit(present: list[np.ndarray], labels: list[str]) -> Classifier:
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Classifier | None:
-    """Fit on up to ``per_language`` texts of every language, drawn by a hash of the text.
+    """Fit on up to ``per_language`` different texts of every language, drawn by a hash of the text.
 
     Reads ``text`` and ``lang``; rows without either take no part. Returns None if none is left.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+            .select("lang", "text", F.xxhash64("text", F.lit(7)).alias("draw")))
+    # Copies are drawn or missed together, so only different texts count.
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
     if not counts:
         return None
     # Twice the bound as a hash range leaves few rows to rank.
@@ -106,9 +108,8 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Class
                for t in texts.to_pylist()]
         return pa.array(out, pa.list_(pa.int32()))
 
-    drawn = F.xxhash64("text", F.lit(7))
     first = Window.partitionBy("lang").orderBy("draw")
-    sample = (rows.withColumn("draw", drawn).where(F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30))
+    sample = (rows.where(F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30)).groupBy("lang", "draw").agg(F.min("text").alias("text"))
               .withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= per_language)
               .select("lang", "draw", present("text").alias("present")).orderBy("lang", "draw").collect())
     return fit([np.array(r["present"]) for r in sample], [r["lang"] for r in sample])

@@ -101,6 +101,15 @@ def test_languages(docs, no_docs):
     assert language.train(no_docs) is None and language.predict(docs, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_of_many_copies_is_learnt(spark):
+    # Made-up texts: each language has one text only, in 5,000 copies, so a draw by rows would miss nearly all of them.
+    rows = [(f"{c * 3} {c}{c}x {c}y", f"l{c}") for c in "abcdefgh"]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.train(docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5_000)))))
+    assert model.languages == sorted(lang for _, lang in rows)
+    assert language.predict(docs, model).where("lang_pred <> lang").count() == 0
+
+
 def test_toxicity(spark, no_docs):
     # Made-up insults stand for toxic texts.
     bad = ["blorghead", "snarfwit", "grumblefink"]
