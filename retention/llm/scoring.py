@@ -1,12 +1,13 @@
 """Language-model scores of whole texts, from a word n-gram trie over the corpus.
 
-Documents are dealt into chunks of some megabytes. A chunk sends every distinct word and word pair
-once, with its counts, to the shard that keeps it. A shard adds the counts up, builds its part of
+Documents are dealt into chunks of some megabytes. A chunk sends every distinct word, pair and triple
+of words once, with its counts, to the shard that keeps it; a triple is kept below its first two words. A shard adds the counts up, builds its part of
 the trie, looks up all that it was asked for, and answers each chunk in the order of its question. So a
-frequent word or pair never gathers more entries than there are chunks, and no machine holds the model.
+frequent word, pair or triple never gathers more entries than there are chunks, and no machine holds the model.
 
-A word's probability mixes its share after the word before it with its share in all texts. Absolute
-discounting frees a part of the latter for one class of unknown words.
+A word's probability mixes its share after the two words before it with its probability after one word, and
+that in turn mixes its share after this word with its share in all texts. Contexts that were never learnt are
+left out. Absolute discounting frees a part of the last share for one class of unknown words.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 
 from retention.llm.exchange import CHUNK, chunked
 from retention.llm.storage import settle
-from retention.llm.trie import STEP, WORD_BITS, SuccessorTrie
+from retention.llm.trie import STEP, WORD_BITS, EliasFano, Successors
 
 CHUNK_BYTES, SHARD_BYTES = 10 << 20, 12 << 20
 DISCOUNT = 0.75
-#: Weight of the word before; the rest is for the word's share in all texts.
+#: Weight of a word's share after one or two words; the rest is for its probability after one word less.
 CONTEXT_WEIGHT = 0.2
-#: A frequent context's successors are spread over this many shards.
+#: A word's successors are spread over this many shards, or over the number of shards divided by it if that is more.
 SPREAD = 8
 #: Ends every text, and is the context of its first word; it cannot be part of a word.
 END = b"\n"
@@ -35,7 +36,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Chunk:
-    """Distinct words and word pairs of some texts, in an order that does not depend on that of the texts."""
+    """Distinct words, pairs and triples of some texts, in an order that does not depend on that of the texts."""
 
     def __init__(self, texts: pa.ChunkedArray, shards: int):
         found = [(t or "").encode().lower().split() + [END] for t in texts.to_pylist()]
@@ -50,24 +51,34 @@ class _Chunk:
         before = np.empty_like(self.tokens)
         before[1:] = self.tokens[:-1]
         ends = np.cumsum(self.lengths)
-        before[np.concatenate([[0], ends[:-1]])] = self.tokens[ends - 1]
-        self.before = before
+        starts = np.concatenate([[0], ends[:-1]])
+        before[starts] = self.tokens[ends - 1]
         self.pairs, self.pair = np.unique((before << 32) | self.tokens, return_inverse=True)
+        # A text's first word has one word before it only, the end.
+        self.inner = np.ones(len(self.tokens), bool)
+        self.inner[starts] = False
+        inner = np.flatnonzero(self.inner)
+        self.triples, self.triple = np.unique((self.pair[inner - 1] << 32) | self.tokens[inner], return_inverse=True)
         deal = lambda x: ((x.astype(np.uint64) * _ODD) >> np.uint64(33)).astype(np.int64) % shards
         self.word_shard = deal(self.words)
         first, second = self.words[self.pairs >> 32], self.words[self.pairs & 0xFFFFFFFF]
-        self.pair_shard = deal(first + second % SPREAD)
+        self.pair_shard = deal(first + second % max(SPREAD, shards // SPREAD))
+        self.triple_shard = self.pair_shard[self.triples >> 32]
 
     def counts(self, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         some = np.repeat(learnt, self.lengths)
-        return (np.bincount(self.tokens[some], minlength=len(self.words)), np.bincount(self.pair[some], minlength=len(self.pairs)))
+        return (np.bincount(self.tokens[some], minlength=len(self.words)), np.bincount(self.pair[some], minlength=len(self.pairs)),
+                np.bincount(self.triple[some[self.inner]], minlength=len(self.triples)))
 
-    def question(self, shard: int) -> tuple[np.ndarray, ...]:
-        """Places of the shard's words and pairs; the pairs' contexts, how many pairs each has, and the words after it."""
-        word, pair = np.flatnonzero(self.word_shard == shard), np.flatnonzero(self.pair_shard == shard)
+    def question(self, shard: int) -> dict[str, np.ndarray]:
+        """Places of the shard's words, pairs and triples; the pairs' contexts, how many pairs each has, and the words
+        after it; how many triples each pair has, and the words after it."""
+        pair, triple = np.flatnonzero(self.pair_shard == shard), np.flatnonzero(self.triple_shard == shard)
         contexts, followed = np.unique(self.pairs[pair] >> 32, return_counts=True)
-        after = self.words[self.pairs[pair] & 0xFFFFFFFF] & ((1 << WORD_BITS) - 1)
-        return word, pair, self.words[contexts], followed, after.astype(np.uint32).view(np.int32)
+        thirds = np.diff(np.searchsorted(self.triples[triple] >> 32, np.append(pair, len(self.pairs))))
+        after = lambda keys: (self.words[keys & 0xFFFFFFFF] & ((1 << WORD_BITS) - 1)).astype(np.uint32).view(np.int32)
+        return {"word": np.flatnonzero(self.word_shard == shard), "pair": pair, "triple": triple, "contexts": self.words[contexts],
+                "followed": followed, "pairs": after(self.pairs[pair]), "thirds": thirds, "triples": after(self.triples[triple])}
 
 
 def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,22 +94,27 @@ def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Lis
 def _answer(asked: pa.Table) -> pa.Table:
     """Add up what all chunks have counted of one shard's words and pairs, and tell each chunk the sums."""
     words, n_words = _flat(asked["words"])
-    keys, place = np.unique(words, return_inverse=True)
-    totals = np.bincount(place, _flat(asked["word_counts"])[0], len(keys)).astype(np.int64)
+    keys, word = np.unique(words, return_inverse=True)
+    totals = np.bincount(word, _flat(asked["word_counts"])[0], len(keys)).astype(np.int64)
     contexts = _flat(asked["contexts"])[0]
-    pairs, n_pairs = _flat(asked["pairs"])
-    counts = _flat(asked["pair_counts"])[0]
-    of = np.repeat(np.arange(len(contexts)), _flat(asked["followed"])[0])
-    after = pairs.view(np.uint32).astype(np.int64)
-    nodes, node = np.unique(contexts, return_inverse=True)
-    seen = counts > 0
-    learnt, at = np.unique((node[of[seen]] << WORD_BITS) | after[seen], return_inverse=True)
-    trie = SuccessorTrie(nodes, learnt, np.bincount(at, counts[seen], len(learnt)))
+    nodes = np.unique(contexts)
+    place = EliasFano(nodes, 1 << 62).find(contexts)
+    logs, lengths, size = [], [], len(nodes)
+    # The places found on one level are the nodes of the next.
+    for level, followed in (("pair", "followed"), ("triple", "thirds")):
+        after, n = _flat(asked[f"{level}s"])
+        counts, node = _flat(asked[f"{level}_counts"])[0], np.repeat(place, _flat(asked[followed])[0])
+        after, seen = after.view(np.uint32).astype(np.int64), counts > 0
+        found = Successors(size, (node[seen] << WORD_BITS) | after[seen], counts[seen])
+        place, log = found.find(node, after)
+        size = found.keys.n
+        logs.append(log)
+        lengths.append(n)
     # The shard's own totals go with its first answer only, so that they add up over all answers.
     first = np.arange(len(asked)) == 0
     return pa.table({"chunk": asked["chunk"], "shard": asked["shard"],
-                     "words": _lists(totals[place], n_words, pa.int64()),
-                     "pairs": _lists(trie.find(contexts, after, of).astype(np.int16), n_pairs, pa.int16()),
+                     "words": _lists(totals[word], n_words, pa.int64()),
+                     "pairs": _lists(logs[0], lengths[0], pa.int16()), "triples": _lists(logs[1], lengths[1], pa.int16()),
                      "total": first * totals.sum(), "distinct": first * (totals > 0).sum()})
 
 
@@ -116,41 +132,51 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def ask(rows: pa.Table) -> pa.Table:
         own = _Chunk(rows["text"], shards)
-        word_counts, pair_counts = own.counts(np.asarray(rows["learnt"]))
+        word_counts, pair_counts, triple_counts = own.counts(np.asarray(rows["learnt"]))
         out = []
         for shard in range(shards):
-            word, pair, contexts, followed, pairs = own.question(shard)
-            out.append({"chunk": rows[CHUNK][0].as_py(), "shard": shard, "words": own.words[word], "word_counts": word_counts[word],
-                        "contexts": contexts, "followed": followed, "pairs": pairs, "pair_counts": pair_counts[pair]})
-        kinds = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("words", pa.list_(pa.int64())),
-                           ("word_counts", pa.list_(pa.int32())), ("contexts", pa.list_(pa.int64())),
-                           ("followed", pa.list_(pa.int32())), ("pairs", pa.list_(pa.int32())), ("pair_counts", pa.list_(pa.int32()))])
+            q = own.question(shard)
+            word, pair, triple = q.pop("word"), q.pop("pair"), q.pop("triple")
+            out.append(q | {"chunk": rows[CHUNK][0].as_py(), "shard": shard, "words": own.words[word], "word_counts": word_counts[word],
+                            "pair_counts": pair_counts[pair], "triple_counts": triple_counts[triple]})
+        long, int_ = pa.list_(pa.int64()), pa.list_(pa.int32())
+        kinds = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("words", long), ("word_counts", int_), ("contexts", long),
+                           ("followed", int_), ("pairs", int_), ("pair_counts", int_), ("thirds", int_), ("triples", int_),
+                           ("triple_counts", int_)])
         return pa.Table.from_pylist(out, kinds)
 
     asked = keyed.groupBy(CHUNK).applyInArrow(ask, "chunk long, shard long, words array<long>, word_counts array<int>, "
-                                                     "contexts array<long>, followed array<int>, pairs array<int>, pair_counts array<int>")
+                                                     "contexts array<long>, followed array<int>, pairs array<int>, pair_counts array<int>, "
+                                                     "thirds array<int>, triples array<int>, triple_counts array<int>")
     answers = settle(asked.groupBy("shard").applyInArrow(
-        _answer, "chunk long, shard long, words array<long>, pairs array<short>, total long, distinct long"))
+        _answer, "chunk long, shard long, words array<long>, pairs array<short>, triples array<short>, total long, distinct long"))
     total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     def summed(texts: pa.Table, answers: pa.Table) -> pa.Table:
         own = _Chunk(texts["text"], shards)
-        n, logs = np.zeros(len(own.words), np.int64), np.zeros(len(own.pairs), np.int64)
-        for shard, words, pairs in zip(answers["shard"].to_pylist(), answers["words"], answers["pairs"]):
+        n, logs, logs3 = (np.zeros(len(x), np.int64) for x in (own.words, own.pairs, own.triples))
+        for shard, words, pairs, triples in zip(answers["shard"].to_pylist(), *(answers[x] for x in ("words", "pairs", "triples"))):
             n[own.word_shard == shard] = np.asarray(words.values)
             logs[own.pair_shard == shard] = np.asarray(pairs.values)
+            logs3[own.triple_shard == shard] = np.asarray(triples.values)
         unknown = DISCOUNT * distinct / total if total else 1.0
         share = np.where(n > 0, (n - DISCOUNT) / max(total, 1), unknown)
         before, after = own.pairs >> 32, own.pairs & 0xFFFFFFFF
         followed = np.where(logs > 0, 10.0 ** ((logs - 1) * STEP), 0) / np.maximum(n[before], 1)
         # After a word that was never learnt, only the share in all texts counts.
         weight = np.where(n[before] > 0, CONTEXT_WEIGHT, 0)
-        score = np.log10((1 - weight) * share[after] + weight * np.minimum(followed, 1))
+        after_one = (1 - weight) * share[after] + weight * np.minimum(followed, 1)
+        score = np.log10(after_one)[own.pair]
+        first_two, last_two = logs[own.triples >> 32], np.zeros(len(own.triples), np.int64)
+        last_two[own.triple] = own.pair[own.inner]
+        followed = np.where(logs3 > 0, 10.0 ** ((logs3 - first_two) * STEP), 0)
+        weight = np.where(first_two > 0, CONTEXT_WEIGHT, 0)
+        score[own.inner] = np.log10((1 - weight) * after_one[last_two] + weight * np.minimum(followed, 1))[own.triple]
         starts = np.cumsum(own.lengths) - own.lengths
         add = lambda values: np.add.reduceat(values, starts)
         return pa.table({"doc_id": texts["doc_id"], "learnt": texts["learnt"], "n_tokens": own.lengths,
                          "n_known": add((n > 0).astype(np.int64)[own.tokens]), "train_tokens": np.full(len(starts), total),
-                         "base_score": add(np.log10((n + 1) / (total + distinct + 1))[own.tokens]), "score": add(score[own.pair])})
+                         "base_score": add(np.log10((n + 1) / (total + distinct + 1))[own.tokens]), "score": add(score)})
 
     return (keyed.groupBy(CHUNK).cogroup(answers.groupBy("chunk"))
             .applyInArrow(summed, "doc_id long, learnt boolean, n_tokens long, n_known long, train_tokens long, "

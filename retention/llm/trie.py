@@ -1,9 +1,9 @@
 """A word n-gram trie whose levels are Elias-Fano sequences.
 
-The first level holds contexts, the second the words after each context, as rising keys: the context's
-place, then the word. A rising sequence is kept as low bits and a unary-coded bit vector of high
+The first level holds words, the next two the words after each node of the level above, as rising keys: that
+node's place, then the word. A rising sequence is kept as low bits and a unary-coded bit vector of high
 parts; logarithms of the values stand beside it in 16 bits. A query finds its context once and then
-searches only among that context's successors.
+searches only among that context's successors, whose places lead to the next level.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 
 #: Logarithms to base 10 are stored in steps of this size.
 STEP = 1 / 2048
-#: Bits of a word's hash that tell the successors of one context apart.
+#: Bits of a word's hash that tell the successors of one node apart.
 WORD_BITS = 32
 
 
@@ -58,19 +58,20 @@ class EliasFano:
         return np.where(hit, at, -1)
 
 
-class SuccessorTrie:
-    """Counts of word pairs, by context and successor."""
+class Successors:
+    """One level: the words after each node of the level above, with their counts."""
 
-    def __init__(self, contexts: np.ndarray, pairs: np.ndarray, counts: np.ndarray):
-        """``contexts``: sorted hashes under 2 ** 62; ``pairs``: sorted keys context place << WORD_BITS | word."""
-        self.contexts = EliasFano(contexts, 1 << 62)
-        self.successors = EliasFano(pairs, max(len(contexts), 1) << WORD_BITS)
-        self.logs = np.round(np.log10(counts) / STEP).astype(np.uint16)
+    def __init__(self, nodes: int, keys: np.ndarray, counts: np.ndarray):
+        """Counts of words below ``nodes`` nodes; a key is a node's place << WORD_BITS | word."""
+        keys, at = np.unique(keys, return_inverse=True)
+        self.keys = EliasFano(keys, max(nodes, 1) << WORD_BITS)
+        self.logs = np.round(np.log10(np.bincount(at, counts, len(keys))) / STEP).astype(np.int16)
 
-    def find(self, contexts: np.ndarray, words: np.ndarray, of: np.ndarray) -> np.ndarray:
-        """Stored logarithm + 1 for word i after contexts[of[i]]; 0: never seen."""
-        node = self.contexts.find(contexts)[of]
-        out, known = np.zeros(len(words), np.uint16), np.flatnonzero(node >= 0)
-        place = self.successors.find((node[known] << WORD_BITS) | words[known])
-        out[known[place >= 0]] = self.logs[place[place >= 0]] + 1
-        return out
+    def find(self, nodes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of every word below its node, or -1, and its stored logarithm + 1, or 0. Nothing is below node -1."""
+        place, log = np.full(len(words), -1, np.int64), np.zeros(len(words), np.int16)
+        known = np.flatnonzero(nodes >= 0)
+        place[known] = self.keys.find((nodes[known] << WORD_BITS) | words[known])
+        seen = place >= 0
+        log[seen] = self.logs[place[seen]] + 1
+        return place, log

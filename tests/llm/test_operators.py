@@ -139,6 +139,29 @@ def test_scores(docs, no_docs):
     assert all(r.score == 0 for r in scoring.score_texts(docs, F.lit(False)).collect())
 
 
+def test_scores_follow_the_order_of_three_words(spark):
+    # Both made-up texts have the same word pairs.
+    learnt, other = "x a y a w a z", "x a w a y a z"
+    docs = spark.createDataFrame([(i, learnt) for i in range(9)] + [(10, learnt), (11, other)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scoring.score_texts(docs, F.col("doc_id") < 9).collect()}
+    end = "end"
+    grams = lambda text, n: Counter(zip(*([end, *text.split(), end][i:] for i in range(n))))
+    one, two, three = (grams(learnt, n) for n in (1, 2, 3))
+    one[end,] = 1
+
+    def score(text):
+        words, total = [end, *text.split(), end], 0
+        for i in range(1, len(words)):
+            p = .8 * (one[words[i],] * 9 - .75) / 72 + .2 * two[*words[i - 1:i + 1]] / one[words[i - 1],]
+            if i > 1:
+                p = .8 * p + .2 * three[*words[i - 2:i + 1]] / two[*words[i - 2:i]]
+            total += np.log10(p)
+        return total
+
+    assert got[10] > got[11] + 0.1
+    assert (got[10], got[11]) == pytest.approx((score(learnt), score(other)), abs=0.01)
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(1)
     for n, universe in ((1, 3), (50, 50), (700, 90_000)):
