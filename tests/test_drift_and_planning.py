@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from retention.operators import drift, policy
 from retention.operators import features as feat
 from retention.plans import feature_jobs, model_jobs, policy_jobs, prep_jobs

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from retention.operators import features as feat
 from retention.plans import feature_jobs as jobs
 

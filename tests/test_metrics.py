@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from retention.operators import risk_metrics as rm
 from retention.operators import survival_metrics as sm
 from retention.operators import uplift_metrics as um

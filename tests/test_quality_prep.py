@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from retention.operators import prep, quality, splits
 from retention.plans import prep_jobs, quality_jobs
 

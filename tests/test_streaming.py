@@ -4,7 +4,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from retention.plans import model_jobs
 from retention.streaming import plays, scoring
 
