@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.llm import bpe, language, mixing, neighbours, passages, scoring, search, simhash, suffixes, toxicity
+from retention.llm import bpe, codes, language, licenses, mixing, neighbours, passages, scoring, search, simhash, suffixes, toxicity
+from retention.llm.storage import settle
 from retention.llm.text import crc_fold, table
+from retention.operators.attach import null_safe_join
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SHINGLE, MOST_BITS = 4, 4
@@ -89,3 +92,30 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = scoring.score_texts(table(spark, folder, "documents"), crc_fold(F.col("doc_id"), 7) != 2)
     return scored.withColumn("held_out", ~F.col("learnt")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _labels(places: Column) -> Column:
+    return F.transform(places, lambda p: p["label"])
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names, and where a few plain names stand."""
+    found = licenses.find_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    starts = F.transform("phrases", lambda p: p["start"])
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        joined(_labels(F.col("phrases"))).alias("base_labels"),
+                        joined(F.concat(_labels(F.col("phrases")), _labels(F.col("licenses")))).alias("labels"),
+                        F.col("certainty").alias("score"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code of every embedding, with its squared error and the total error of its label."""
+    coded, books = codes.compress(table(spark, folder, "embeddings").select("vec_id", "embedding", "label"), "embedding", "vec_id")
+    coded = settle(coded)
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return null_safe_join(coded, totals, ["label"]).select(
+        "vec_id", F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
