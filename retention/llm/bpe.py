@@ -32,8 +32,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: occurrence of the pair, so that a run of a hundred thousand equal signs takes few steps.
 SHORT_PIECE = 64
 
-#: Pieces remembered between batches of one partition; beyond it only those seen in several batches stay.
-REMEMBERED = 300_000
+#: Pieces remembered between batches of one partition, and tokens of all together; beyond either only pieces stay
+#: that several batches held and that are not long.
+REMEMBERED, REMEMBERED_TOKENS = 300_000, 2_000_000
+#: Text encoded at once.
+SLICE_BYTES = 2 << 20
 
 ONE_PAIR_A_STEP = """
 WITH RECURSIVE state(step, word, pos, tok, next, id) AS (
@@ -59,11 +62,12 @@ SELECT word, tok FROM state JOIN (SELECT word AS w, max(step) AS last FROM state
 ORDER BY word, pos
 """
 
+#: Keeps only a position's newest row; a token that went into the one before it has none left.
 ALL_SUCH_PAIRS_A_STEP = """
-WITH RECURSIVE state(step, word, pos, tok) AS (
-  SELECT 0, word, pos, tok FROM pieces
-  UNION ALL
-  SELECT step + 1, word, pos, CASE WHEN hit THEN best ELSE tok END
+WITH RECURSIVE state(word, pos, step, tok) USING KEY (word, pos) AS (
+  SELECT word, pos, 0, tok FROM pieces
+  UNION
+  SELECT word, pos, step + 1, CASE WHEN gone THEN NULL WHEN hit THEN best ELSE tok END::INTEGER
   FROM (SELECT *, coalesce(lag(hit) OVER (PARTITION BY word ORDER BY pos), false) AS gone
         FROM (SELECT *, id IS NOT DISTINCT FROM best AND (tok <> next OR (nth - 1 - coalesce(
                        max(CASE WHEN id IS DISTINCT FROM best THEN nth END)
@@ -71,13 +75,11 @@ WITH RECURSIVE state(step, word, pos, tok) AS (
               FROM (SELECT *, min(id) OVER (PARTITION BY word) AS best
                     FROM (SELECT s.*, m.id
                           FROM (SELECT *, lead(tok) OVER (PARTITION BY word ORDER BY pos) AS next,
-                                       row_number() OVER (PARTITION BY word ORDER BY pos) AS nth FROM state) s
+                                       row_number() OVER (PARTITION BY word ORDER BY pos) AS nth
+                                FROM state WHERE tok IS NOT NULL) s
                           LEFT JOIN merges m ON m.l = s.tok AND m.r = s.next))
-              WHERE best IS NOT NULL))
-  WHERE NOT gone)
-SELECT word, tok FROM state JOIN (SELECT word AS w, max(step) AS last FROM state GROUP BY word)
-  ON word = w AND step = last
-ORDER BY word, pos
+              WHERE best IS NOT NULL)))
+SELECT word, tok FROM state WHERE tok IS NOT NULL ORDER BY word, pos
 """
 
 DECODE = """
@@ -92,7 +94,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _database():
-    return duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+    # Without a folder to spill to: workers leave nothing on their machine's disk.
+    return duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
+
+
+def _grams(text: np.ndarray, size: int) -> np.ndarray:
+    """A number below 2^24 for every ``size`` consecutive bytes."""
+    out = np.zeros(max(0, len(text) - size + 1), np.uint32)
+    for i in range(size):
+        out = out << np.uint32(8) | text[i:i + len(out)]
+    return out if size < 4 else out * np.uint32(0x9E3779B1) >> np.uint32(8)
 
 
 class _Encoder:
@@ -105,12 +116,18 @@ class _Encoder:
         left, right, made = (pa.array(x, pa.int32()) for x in zip(*merges)) if merges else [pa.array([], pa.int32())] * 3
         self.db.register("rows", pa.table({"l": left, "r": right, "id": made}))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM rows")
+        # Tokens of two and three bytes, and all rows of four bytes in longer ones, as marks by hash.
+        self.grams = {size: np.zeros(1 << min(24, 8 * size), bool) for size in (2, 3, 4)}
+        for token in ranks:
+            if len(token) > 1:
+                size = min(len(token), 4)
+                self.grams[size][_grams(np.frombuffer(token, np.uint8), size)] = True
         self.known: dict[str, int] = {}
         self.tokens, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.batches = np.zeros(0, np.int64)  # in which a piece was seen
 
     def _forget_rare(self):
-        often = self.batches > 1
+        often = (self.batches > 1) & (self.lengths <= SHORT_PIECE)
         place = np.cumsum(often) - 1
         self.known = {piece: int(place[i]) for piece, i in self.known.items() if often[i]}
         self.tokens = self.tokens[ranges(self.starts[often], self.lengths[often])]
@@ -125,36 +142,63 @@ class _Encoder:
             "word": np.repeat(np.arange(len(pieces), dtype=np.int32), lengths),
             "pos": ranges(np.zeros(len(pieces)), lengths).astype(np.int32),
             "tok": self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]}))
+        # A single piece of megabytes needs more than the usual room.
+        self.db.execute(f"SET memory_limit = '{500 + lengths.sum() // 2_000}MB'")
         found = self.db.execute(sql).fetchnumpy()
         return np.asarray(found["tok"], np.int32), np.bincount(found["word"], minlength=len(pieces))
 
+    def _cut(self, pieces: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+        """Cut pieces where no merge can reach across, and tell how many parts each has.
+
+        A token over such a place would show there as a token of two or three bytes or as four bytes of a longer one.
+        """
+        text = np.frombuffer(b"".join(pieces), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        joined = np.zeros(len(text) + 3, bool)  # whether a token may hold the byte and the one before it
+        for size, known in self.grams.items():
+            there = known[_grams(text, size)]
+            for place in range(1, size):
+                joined[place:place + len(there)] |= there
+        joined[ends[:-1]] = False
+        joined[0] = False
+        starts = np.flatnonzero(~joined[:len(text)])
+        data = text.tobytes()
+        parts = [data[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(data)])]
+        return parts, np.diff(np.searchsorted(starts, ends), prepend=0)
+
     def _learn(self, pieces: list[str]):
         """Encode the pieces and keep their tokens."""
         raw = [p.encode() for p in pieces]
-        whole = [self.ranks.get(b) for b in raw]
-        for some in ([i for i, w in enumerate(whole) if w is not None],
-                     [i for i, w in enumerate(whole) if w is None and len(raw[i]) <= SHORT_PIECE],
-                     [i for i, w in enumerate(whole) if w is None and len(raw[i]) > SHORT_PIECE]):
-            if not some:
-                continue
-            if whole[some[0]] is not None:
-                tokens, lengths = np.array([whole[i] for i in some], np.int32), np.ones(len(some), np.int64)
-            else:
-                sql = ONE_PAIR_A_STEP if len(raw[some[0]]) <= SHORT_PIECE else ALL_SUCH_PAIRS_A_STEP
-                tokens, lengths = self._contract([raw[i] for i in some], sql)
-            first = len(self.starts)
-            self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.batches = np.concatenate([self.batches, np.zeros(len(some), np.int64)])
-            self.tokens = np.concatenate([self.tokens, tokens])
-            self.known.update((pieces[i], first + k) for k, i in enumerate(some))
+        whole = np.array([self.ranks.get(b, -1) for b in raw], np.int32)
+        some = np.flatnonzero(whole < 0)
+        self._keep([p for p, w in zip(pieces, whole.tolist()) if w >= 0], whole[whole >= 0], np.ones(len(raw) - len(some), np.int64))
+        if not len(some):
+            return
+        parts, counts = self._cut([raw[i] for i in some])
+        codes, parts = pd.factorize(np.array(parts, dtype=object))
+        long = np.fromiter(map(len, parts), np.int64, len(parts)) > SHORT_PIECE
+        tokens, lengths = zip(*(self._contract([parts[i] for i in np.flatnonzero(own)], sql) for own, sql in
+                                ((~long, ONE_PAIR_A_STEP), (long, ALL_SUCH_PAIRS_A_STEP)) if own.any()))
+        order = np.argsort(np.argsort(long, kind="stable"), kind="stable")  # where a part's tokens stand
+        lengths, tokens = np.concatenate(lengths), np.concatenate(tokens)
+        own = order[codes]
+        total = np.concatenate([[0], np.cumsum(lengths[own])])[np.concatenate([[0], np.cumsum(counts)])]
+        self._keep([pieces[i] for i in some], tokens[ranges((np.cumsum(lengths) - lengths)[own], lengths[own])], np.diff(total))
+
+    def _keep(self, pieces: list[str], tokens: np.ndarray, lengths: np.ndarray):
+        first = len(self.starts)
+        self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.batches = np.concatenate([self.batches, np.zeros(len(pieces), np.int64)])
+        self.tokens = np.concatenate([self.tokens, tokens])
+        self.known.update((p, first + k) for k, p in enumerate(pieces))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         found = [self.split.findall(t) if t else [] for t in texts.to_pylist()]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         codes, pieces = pd.factorize(np.array([p for f in found for p in f], dtype=object))
         del found
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or len(self.tokens) > REMEMBERED_TOKENS:
             self._forget_rare()
         self._learn([p for p in pieces if p not in self.known])
         own = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
@@ -174,7 +218,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(shared.value)
         for batch in batches:
-            parts = [encoder.encode(part) for part in byte_chunks(batch)]
+            parts = [encoder.encode(part) for part in byte_chunks(batch, SLICE_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return df.withColumn(ids, encoded(F.col(text)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -27,6 +28,17 @@ def test_tokens_equal_the_library_and_decode(docs, no_docs):
     assert bpe.decode(bpe.encode(no_docs, ranks), ranks).count() == 0
 
 
+def test_tokens_of_long_pieces_equal_the_library(spark):
+    # Made-up pieces without a place to split: random letters, bases of a genome, Chinese signs, one sign only.
+    rng = random.Random(11)
+    texts = ["".join(rng.choices(letters, k=n)) for letters, n in (
+        ("abcdefghijklmnopqrstuvwxyz", 200_000), ("ACGT", 100_000), ([chr(c) for c in range(0x4E00, 0x5600)], 50_000), ("=", 100_001), ("ab", 5_000))]
+    ranks = jobs.ranks()
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for r in bpe.encode(spark.createDataFrame([(t,) for t in texts], "text string"), ranks).collect():
+        assert r.ids == own.encode_ordinary(r.text)
+
+
 def cut_by_hand(items: list, size: int) -> list[list[bool]]:
     seen = Counter(hash(x[i:i + size]) for x in items for i in range(len(x) - size + 1))
     out = []
@@ -212,11 +224,16 @@ def test_search(docs, no_docs):
 
 def test_pipeline_stages(spark, docs, no_docs):
     import corpus_pipeline
-    for table in (docs.drop("kept", "chunk"), no_docs.drop("kept", "chunk")):
+    # Columns that operators use for themselves: the stages must hand them on as they are.
+    taken = ("kept", "copies", "digest", "lang_pred", "component_id", "removed", "chunk_of_texts", "size", "target", "own.id")
+    for table in (docs, no_docs):
+        table = table.drop("kept", "chunk").withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in taken})
         columns = table.columns
         for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
             table = stage(spark, table, os.devnull).cache()
-            assert i == len(corpus_pipeline.STAGES) - 1 or table.columns == columns
+            if i < len(corpus_pipeline.STAGES) - 1:
+                assert table.columns == columns
+                assert all(r[name] == f"{name}{r.doc_id}" for r in table.collect() for name in taken)
             table.count()
 
 
