@@ -8,6 +8,7 @@ an empty table passes through as an empty one.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,26 @@ from retention.llm import bpe, jobs, language, mixing, simhash, suffixes
 from retention.session import scratch_path
 
 
+#: What the stages read and change; every other column passes through, whatever its name.
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeping_other_columns(stage):
+    """The stage over the documents' own columns, with all others held in one that no operator uses."""
+
+    @functools.wraps(stage)
+    def kept(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        own, others = [c for c in docs.columns if c in DOCUMENT], [c for c in docs.columns if c not in DOCUMENT]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        packed = docs.select(*own, F.struct(*[F.col(f"`{c}`") for c in others]).alias("_other_columns"))
+        out = stage(spark, packed, sf_dir)
+        return out.select(*[F.col(c) if c in own else F.col("_other_columns")[c].alias(c) for c in docs.columns])
+
+    return kept
+
+
+@keeping_other_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told, and set ``lang`` where it is missing."""
     judged = language.predict(docs, language.train(docs))
@@ -24,11 +45,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
+@keeping_other_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id, once."""
     return simhash.one_of_each_group(docs, jobs.SHINGLE, jobs.MOST_BITS)
 
 
+@keeping_other_columns
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out strings that the corpus holds more than once; a character cut in two goes as a whole."""
     cut = suffixes.remove_repeated_strings(docs, jobs.REPEATED_BYTES)
@@ -43,6 +66,7 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns))
 
 
+@keeping_other_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources' words come near their targets."""
     copies = mixing.mix(docs).where(F.col("copies") > 0).select(
