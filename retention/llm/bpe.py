@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retention.llm.storage import tidy
 from retention.llm.text import byte_chunks, ranges
 
 #: The split pattern that belongs to the rank files: contractions, letters, numbers, signs, white space.
@@ -35,8 +36,8 @@ SHORT_PIECE = 64
 #: Pieces remembered between batches of one partition, and tokens of all together; beyond either only pieces stay
 #: that several batches held and that are not long.
 REMEMBERED, REMEMBERED_TOKENS = 300_000, 2_000_000
-#: Text encoded at once.
-SLICE_BYTES = 2 << 20
+#: Text split at once, text whose new pieces are learnt together, and bytes contracted by one statement.
+SLICE_BYTES, GROUP_BYTES, STATEMENT_BYTES = 2 << 20, 8 << 20, 300_000
 
 ONE_PAIR_A_STEP = """
 WITH RECURSIVE state(step, word, pos, tok, next, id) AS (
@@ -124,7 +125,7 @@ class _Encoder:
                 self.grams[size][_grams(np.frombuffer(token, np.uint8), size)] = True
         self.known: dict[str, int] = {}
         self.tokens, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.batches = np.zeros(0, np.int64)  # in which a piece was seen
+        self.batches = np.zeros(0, np.int64)  # slices in which a piece was seen
 
     def _forget_rare(self):
         often = (self.batches > 1) & (self.lengths <= SHORT_PIECE)
@@ -167,45 +168,65 @@ class _Encoder:
         return parts, np.diff(np.searchsorted(starts, ends), prepend=0)
 
     def _learn(self, pieces: list[str]):
-        """Encode the pieces and keep their tokens."""
+        """Encode pieces that are not known yet; they get the next numbers."""
         raw = [p.encode() for p in pieces]
-        whole = np.array([self.ranks.get(b, -1) for b in raw], np.int32)
-        some = np.flatnonzero(whole < 0)
-        self._keep([p for p, w in zip(pieces, whole.tolist()) if w >= 0], whole[whole >= 0], np.ones(len(raw) - len(some), np.int64))
-        if not len(some):
-            return
-        parts, counts = self._cut([raw[i] for i in some])
-        codes, parts = pd.factorize(np.array(parts, dtype=object))
-        long = np.fromiter(map(len, parts), np.int64, len(parts)) > SHORT_PIECE
-        tokens, lengths = zip(*(self._contract([parts[i] for i in np.flatnonzero(own)], sql) for own, sql in
-                                ((~long, ONE_PAIR_A_STEP), (long, ALL_SUCH_PAIRS_A_STEP)) if own.any()))
-        order = np.argsort(np.argsort(long, kind="stable"), kind="stable")  # where a part's tokens stand
-        lengths, tokens = np.concatenate(lengths), np.concatenate(tokens)
-        own = order[codes]
-        total = np.concatenate([[0], np.cumsum(lengths[own])])[np.concatenate([[0], np.cumsum(counts)])]
-        self._keep([pieces[i] for i in some], tokens[ranges((np.cumsum(lengths) - lengths)[own], lengths[own])], np.diff(total))
-
-    def _keep(self, pieces: list[str], tokens: np.ndarray, lengths: np.ndarray):
-        first = len(self.starts)
+        tokens = np.array([self.ranks.get(b, -1) for b in raw], np.int32)
+        lengths = np.ones(len(raw), np.int64)
+        some = np.flatnonzero(tokens < 0)
+        if len(some):
+            parts, counts = self._cut([raw[i] for i in some])
+            codes, parts = pd.factorize(np.array(parts, dtype=object))
+            found, sizes = self._contract_all(parts)
+            total = np.concatenate([[0], np.cumsum(sizes[codes])])[np.concatenate([[0], np.cumsum(counts)])]
+            lengths[some] = np.diff(total)
+            own = found[ranges((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
+            tokens = np.repeat(tokens, lengths)
+            tokens[tokens < 0] = own
         self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.batches = np.concatenate([self.batches, np.zeros(len(pieces), np.int64)])
         self.tokens = np.concatenate([self.tokens, tokens])
-        self.known.update((p, first + k) for k, p in enumerate(pieces))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        found = [self.split.findall(t) if t else [] for t in texts.to_pylist()]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        codes, pieces = pd.factorize(np.array([p for f in found for p in f], dtype=object))
-        del found
+    def _contract_all(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all parts one after the other, and how many each has."""
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        order = np.argsort(sizes, kind="stable")
+        ends = np.cumsum(sizes[order])
+        short = int(np.searchsorted(sizes[order], SHORT_PIECE, side="right"))
+        tokens, lengths, at = [], [], 0
+        while at < len(order):
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + STATEMENT_BYTES)))
+            to = min(to, short) if at < short else to
+            found = self._contract([parts[i] for i in order[at:to]], ONE_PAIR_A_STEP if at < short else ALL_SUCH_PAIRS_A_STEP)
+            tokens.append(found[0])
+            lengths.append(found[1])
+            at = to
+        tokens, lengths = np.concatenate(tokens), np.concatenate(lengths)
+        place = np.argsort(order, kind="stable")
+        return tokens[ranges((np.cumsum(lengths) - lengths)[place], lengths[place])], lengths[place]
+
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """Token ids of the texts, in slices."""
         if len(self.known) > REMEMBERED or len(self.tokens) > REMEMBERED_TOKENS:
             self._forget_rare()
-        self._learn([p for p in pieces if p not in self.known])
-        own = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        self.batches[own] += 1
-        own = own[codes]
-        lengths = self.lengths[own]
-        tokens = self.tokens[ranges(self.starts[own], lengths)]
+        numbers, counts, new = [], [], []
+        for part in byte_chunks(texts, SLICE_BYTES):
+            found = [self.split.findall(t) if t else [] for t in part.to_pylist()]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            codes, pieces = pd.factorize(np.array([p for f in found for p in f], dtype=object))
+            del found
+            fresh = [p for p in pieces if p not in self.known]
+            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+            new += fresh
+            own = np.fromiter(map(self.known.__getitem__, pieces), np.int32, len(pieces))
+            self.batches = np.concatenate([self.batches, np.zeros(len(fresh), np.int64)])
+            self.batches[own] += 1
+            numbers.append(own[codes])
+        self._learn(new)
+        return [self._tokens_of(*some) for some in zip(numbers, counts)]
+
+    def _tokens_of(self, pieces: np.ndarray, counts: np.ndarray) -> pa.Array:
+        lengths = self.lengths[pieces]
+        tokens = self.tokens[ranges(self.starts[pieces], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))
 
@@ -218,7 +239,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(shared.value)
         for batch in batches:
-            parts = [encoder.encode(part) for part in byte_chunks(batch, SLICE_BYTES)]
+            parts = [ids for part in byte_chunks(batch, GROUP_BYTES) for ids in tidy(encoder.encode(part))]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return df.withColumn(ids, encoded(F.col(text)))

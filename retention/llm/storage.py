@@ -27,7 +27,7 @@ def settle(df: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
-def tidy(result: pa.Table) -> pa.Table:
+def tidy[T](result: T) -> T:
     """Give the system back what the function that made ``result`` has freed.
 
     Python workers outlive their stage, and would otherwise hold that memory beside the next stages.
