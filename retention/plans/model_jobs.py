@@ -8,10 +8,9 @@ changed input gets fresh ones. Every output folder can also be given explicitly.
 
 from __future__ import annotations
 
+import math
 import os
-from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,8 @@ from retention.functions.hashing import hash_uniform
 from retention.models import risk as risk_models
 from retention.models import survival as surv_models
 from retention.models import uplift as uplift_models
+from retention.models.boosting import contributions, expected_margin
+from retention.models.search import run_trials
 from retention.operators import features as feat
 from retention.operators import quality
 from retention.operators import risk_metrics as rm
@@ -27,7 +28,7 @@ from retention.operators import survival_metrics as sm
 from retention.operators import uplift_metrics as um
 from retention.operators.ranking import rank_rows
 from retention.operators.splits import random_split
-from retention.session import job_folder, path_exists
+from retention.session import cut_lineage, job_folder, path_exists
 from retention.sources.tables import SUBSCRIPTION_TABLES, csv_path, load_subscription, read_table, read_trial, table_path
 
 SUBSCRIPTION_INPUTS = SUBSCRIPTION_TABLES
@@ -155,48 +156,65 @@ def train_risk_model(spark: SparkSession, base: str, estimator: str = "boosted_f
     return scored
 
 
-def permutation_feature_importance(spark: SparkSession, base: str, seed: int = 7,
-                                   max_features: int | None = None) -> DataFrame:
-    """Drop in test AUC when one feature's values are shuffled across the test rows.
+def churn_score_explanations(spark: SparkSession, base: str, estimator: str = "boosted_fast", top: int = 15,
+                             out_dir: str | None = None) -> DataFrame:
+    """What every model input adds to each labelled member's churn score, in log odds before calibration.
+
+    Contributions are Shapley values and add up, with the baseline, to the score. The ``top`` inputs by mean absolute
+    contribution are written to ``drivers``, the strongest first.
+    """
+    data = _risk_data(spark, base)
+    model = fitted_risk_model(spark, base, estimator).booster
+    names = F.array(*[F.lit(name) for name in model.inputs.names])
+    rows = data.select("msno", model.margin(data).alias("score"), contributions(model, data).alias("parts"))
+    long = rows.select("msno", "score", F.posexplode("parts").alias("i", "contribution")).select(
+        "msno", names[F.col("i")].alias("feature"), "contribution", F.lit(expected_margin(model)).alias("baseline"), "score")
+    out = out_dir or job_folder(spark, "churn_score_explanations", *_inputs(base, SUBSCRIPTION_INPUTS))
+    long.write.mode("overwrite").parquet(os.path.join(out, "contributions"))
+    written = spark.read.parquet(os.path.join(out, "contributions"))
+    strength = written.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    (strength.orderBy(F.desc("mean_abs_contribution"), "feature").limit(top).coalesce(1)
+     .write.mode("overwrite").parquet(os.path.join(out, "drivers")))
+    return written
+
+
+def permutation_feature_importance(spark: SparkSession, base: str, seed: int = 7, top: int | None = None) -> DataFrame:
+    """Drop in test AUC when one model input's values are shuffled across the test rows, largest drop first.
 
     The permutation pairs row ranks from two independent seeded hash orders (exact ranks
     from the rank kernel): one join on rank gives every test row a donor row, and one
-    ``inline`` emits the unshuffled row plus one copy per feature with that feature taken
-    from the donor. All copies are scored in one pass and evaluated by one grouped AUC, so
-    the plan stays one join wide however many features there are.
+    ``inline`` emits the unshuffled row plus one copy per input with that input taken
+    from the donor. All copies are scored once, written and evaluated by one grouped AUC, so
+    the plan stays one join wide however many inputs there are. ``top`` keeps the first inputs only.
     """
     data = _risk_data(spark, base)
     model = fitted_risk_model(spark, base)
     test = data.where(F.col("split") == "test")
-    types = dict(test.dtypes)
-    numeric = [c for c, t in test.dtypes if c not in ("msno", "split", "is_churn") and t != "string"]
-    feats = numeric[:max_features] if max_features else numeric
+    feats = model.feature_names
     a = rank_rows(test.withColumn("_u", hash_uniform(F.col("msno"), seed)), [], [("_u", False), ("msno", False)],
                   rank_col="_pos")
     b = rank_rows(test.select("msno", *feats).withColumn("_u", hash_uniform(F.col("msno"), seed + 1)), [],
                   [("_u", False), ("msno", False)], rank_col="_pos")
     donors = b.select("_pos", *[F.col(f"`{f}`").alias(f"_donor_{i}") for i, f in enumerate(feats)])
     joined = a.join(donors, "_pos")
-    cols = test.columns
+    cols = ["msno", "is_churn", *feats]
 
     def variant(label: str, swap: int | None):
-        vals = [(F.col(f"_donor_{swap}").cast(types[c]) if swap is not None and c == feats[swap]
-                 else F.col(f"`{c}`")).alias(c) for c in cols]
+        vals = [(F.col(f"_donor_{swap}") if swap is not None and c == feats[swap] else F.col(f"`{c}`")).alias(c) for c in cols]
         return F.struct(F.lit(label).alias("feature"), *vals)
 
     copies = F.array(variant("(none)", None), *[variant(f, i) for i, f in enumerate(feats)])
-    long = joined.select(F.inline(copies))
-    scored = model.predict(long, ["feature", "msno", "is_churn"])
+    scored = cut_lineage(model.predict(joined.select(F.inline(copies)), ["feature", "msno", "is_churn"]))
     # One AUC per feature plus the baseline: bounded by the feature count, not the data.
     aucs = {r.feature: r.auc for r in
             rm.auc_and_ap(scored, ["feature"], "p_churn", "is_churn").select("feature", "auc").collect()}
     base_auc = aucs["(none)"]
-    rows = [(f, base_auc, aucs[f], None if base_auc is None or aucs[f] is None else base_auc - aucs[f])
-            for f in feats]
-    return spark.createDataFrame(rows, "feature string, baseline_auc double, permuted_auc double, importance double")
+    drop = lambda f: None if base_auc is None or aucs[f] is None else base_auc - aucs[f]
+    rows = sorted(((f, base_auc, aucs[f], drop(f)) for f in feats), key=lambda r: (r[3] is None, -(r[3] or 0), r[0]))
+    return spark.createDataFrame(rows[:top], "feature string, baseline_auc double, permuted_auc double, importance double").coalesce(1)
 
 
-# Search space of the hyper-parameter sweep: (name, kind, low, high | choices).
+#: Search space of the hyper-parameter sweep.
 SWEEP_SPACE = [
     ("step_size", "log", 0.01, 0.2),
     ("max_depth", "int", 3, 7),
@@ -206,59 +224,53 @@ SWEEP_SPACE = [
 ]
 
 
-def sample_settings(n_trials: int, seed: int, space=SWEEP_SPACE) -> list[dict]:
-    rng = np.random.default_rng(seed)
-    out = []
-    for _ in range(n_trials):
-        s = {}
-        for name, kind, *args in space:
-            if kind == "log":
-                s[name] = float(np.exp(rng.uniform(np.log(args[0]), np.log(args[1]))))
-            elif kind == "int":
-                s[name] = int(rng.integers(args[0], args[1] + 1))
-            elif kind == "float":
-                s[name] = float(rng.uniform(args[0], args[1]))
-            else:
-                s[name] = args[0][int(rng.integers(len(args[0])))]
-        out.append(s)
-    return out
+#: What a sweep may go by, and whether more of it is better.
+SWEEP_METRICS = {"auc": True, "pr_auc": True, "decile_lift": True, "brier": False, "ece": False}
 
 
 def risk_hyperparameter_sweep(spark: SparkSession, base: str, n_trials: int = 3, seed: int = 1337,
                               space=SWEEP_SPACE, rounds: int = 800, patience: int = 10, parallelism: int = 3,
-                              out_dir: str | None = None) -> DataFrame:
-    """Seeded random search; trials run as concurrent Spark jobs over one cached frame.
+                              metric: str = "auc", seconds: float | None = None, out_dir: str | None = None) -> DataFrame:
+    """Seeded search that learns from finished trials; trials run as concurrent Spark jobs over one cached frame.
 
-    Early stopping uses the first half of the validation slice and the trial is scored on the
-    second half, so the reported score is not the one the stopping rule optimised. The best
+    Early stopping uses the first half of the validation slice and the trial is scored by ``metric`` on the
+    second half, so the reported score is not the one the stopping rule optimised. No trial starts after ``seconds``. The best
     setting is then refitted with the whole validation slice for stopping and calibrated; that
     model is saved in ``best_model``, the trials in ``trials``. ``chosen`` marks its row.
     """
+    if metric not in SWEEP_METRICS:
+        raise ValueError(f"unknown metric {metric!r}; choose one of {sorted(SWEEP_METRICS)}")
     data = _risk_data(spark, base).persist()
     halves = random_split(data.where(F.col("split") == "val").select("msno"), "msno", (0.5, 0.0), seed + 1)
     halved = data.join(halves.withColumnRenamed("split", "_half"), "msno", "left").withColumn(
         "split", F.when(F.col("_half") == "test", "holdout").otherwise(F.col("split"))).drop("_half").persist()
-    presets = [risk_models.BoostedPreset(**s, rounds=rounds, patience=patience) for s in sample_settings(n_trials, seed, space)]
+    preset = lambda settings: risk_models.BoostedPreset(**settings, rounds=rounds, patience=patience)
+    found = {}
 
-    def holdout_auc(preset):
-        m = risk_models.fit_risk_model(halved, preset=preset, calibration="none", seed=seed)
+    def value(settings: dict) -> float | None:
+        m = risk_models.fit_risk_model(halved, preset=preset(settings), calibration="none", seed=seed)
         scored = m.predict(halved.where(F.col("split") == "holdout"), ["msno", "is_churn"])
-        return rm.auc_and_ap(scored, [], "p_raw", "is_churn").collect()[0]["auc"]
+        result = rm.risk_metric_bundle(scored.withColumn("run_id", F.lit(0)), ["run_id"], "p_raw").first()
+        found[repr(settings)] = result
+        got = result and result[metric]
+        return None if got is None else got if SWEEP_METRICS[metric] else -got
 
     out = out_dir or job_folder(spark, "risk_sweep", *_inputs(base, SUBSCRIPTION_INPUTS))
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            aucs = list(pool.map(holdout_auc, presets))
-        best = max(range(n_trials), key=lambda i: -1 if aucs[i] is None else aucs[i])
-        risk_models.fit_risk_model(data, preset=presets[best], seed=seed).save(os.path.join(out, "best_model"))
+        trials = run_trials(space, value, n_trials, seed, parallelism, seconds)
+        best = max(range(len(trials)), key=lambda i: -math.inf if trials[i][1] is None else trials[i][1])
+        risk_models.fit_risk_model(data, preset=preset(trials[best][0]), seed=seed).save(os.path.join(out, "best_model"))
     finally:
         halved.unpersist()
         data.unpersist()
-    rows = [(i, p.step_size, p.max_depth, p.subsampling, float(p.feature_fraction), p.min_instances, auc, i == best)
-            for i, (p, auc) in enumerate(zip(presets, aucs))]
-    trials = spark.createDataFrame(rows, "trial long, step_size double, max_depth long, subsampling double, "
-                                         "feature_fraction double, min_instances long, holdout_auc double, chosen boolean")
-    trials.write.mode("overwrite").parquet(os.path.join(out, "trials"))
+    rows = []
+    for i, (settings, _) in enumerate(trials):
+        p, result = preset(settings), found[repr(settings)]
+        rows.append((i, p.step_size, p.max_depth, p.subsampling, float(p.feature_fraction), p.min_instances,
+                     result and result["auc"], metric, result and result[metric], i == best))
+    table = spark.createDataFrame(rows, "trial long, step_size double, max_depth long, subsampling double, feature_fraction double, "
+                                        "min_instances long, holdout_auc double, metric string, holdout_metric double, chosen boolean")
+    table.write.mode("overwrite").parquet(os.path.join(out, "trials"))
     return spark.read.parquet(os.path.join(out, "trials"))
 
 

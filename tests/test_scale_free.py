@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from retention.models.risk import best_round
+from retention.models.boosting import best_round
 from retention.operators import features, survival_metrics
 from retention.session import input_tag
 from retention.sources.tables import read_table
