@@ -30,16 +30,20 @@ def _cut(cutoff) -> Column:
 
 def member_features(members: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Tenure and registration features, one row per members row (no cutoff filter)."""
+    return members.select(*member_columns(_cut(cutoff)))
+
+
+def member_columns(cut: Column) -> list:
     reg = yyyymmdd_to_date("registration_init_time")
-    return members.select(
+    return [
         "msno",
-        F.datediff(_cut(cutoff), reg).cast("double").alias("tenure_days"),
+        F.datediff(cut, reg).cast("double").alias("tenure_days"),
         F.year(reg).cast("bigint").alias("registration_year"),
         clip(F.col("bd"), 10, 80).cast("bigint").alias("age_capped"),
         F.col("registered_via").cast("bigint").alias("registered_via"),
         F.col("city").cast("bigint").alias("city"),
         F.coalesce(F.col("gender"), F.lit("unknown")).alias("gender"),
-    )
+    ]
 
 
 MEMBER_FEATURES_SQL = f"""
@@ -78,7 +82,11 @@ def transaction_features(transactions: DataFrame, cutoff: str | dt.date = DEFAUL
         aggs += [F.avg("_delta").alias("charge_delta_mean"),
                  F.max("_delta").cast("double").alias("charge_delta_max"),
                  F.count_if(F.col("_delta") > 0).alias("refund_count")]
-    g = t.groupBy("msno").agg(*aggs)
+    return t.groupBy("msno").agg(*aggs).select(*transaction_columns(cut, include_payment_dynamics))
+
+
+def transaction_columns(cut: Column, include_payment_dynamics: bool) -> list:
+    """Payment features from a member's totals and latest transaction."""
     cols = [
         "msno", "n_transactions",
         F.col("_last.plan_list_price").cast("double").alias("last_plan_list_price"),
@@ -89,7 +97,7 @@ def transaction_features(transactions: DataFrame, cutoff: str | dt.date = DEFAUL
     ]
     if include_payment_dynamics:
         cols += ["charge_delta_mean", "charge_delta_max", "refund_count"]
-    return g.select(*cols)
+    return cols
 
 
 TRANSACTION_FEATURES_SQL = f"""
@@ -213,8 +221,11 @@ FROM user_logs WHERE {_D.format(c='date')} < DATE '2017-02-28' GROUP BY msno
 def listening_columns(user_logs: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF,
                       include_session_stats: bool = True) -> DataFrame:
     """Per-member listening model inputs (one row per member with history before the cutoff)."""
-    cut = _cut(cutoff)
-    lw = listening_wide(user_logs, cutoff)
+    return listening_wide(user_logs, cutoff).select(*listening_ratios(_cut(cutoff), include_session_stats))
+
+
+def listening_ratios(cut: Column, include_session_stats: bool) -> list[Column]:
+    """Listening model inputs from a member's totals per window and last day."""
     cols = [F.col("msno")]
     for w in WINDOWS:
         cols += [F.col(f"plays_{w}d"), F.col(f"unique_songs_{w}d"), F.col(f"active_days_{w}d")]
@@ -225,7 +236,7 @@ def listening_columns(user_logs: DataFrame, cutoff: str | dt.date = DEFAULT_CUTO
                 F.col(f"active_days_{w}d") > 0,
                 F.col(f"total_secs_{w}d") / F.col(f"active_days_{w}d")).alias(f"avg_secs_per_active_day_{w}d")]
     cols.append(F.datediff(cut, F.col("last_login_date")).cast("double").alias("days_since_last_login"))
-    return lw.select(*cols)
+    return cols
 
 
 def listening_fills(include_session_stats: bool = True) -> dict:

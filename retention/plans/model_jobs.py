@@ -8,24 +8,30 @@ changed input gets fresh ones. Every output folder can also be given explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.functions.dates import DEFAULT_CUTOFF
+from retention.functions.dates import DEFAULT_CUTOFF, as_date
 from retention.functions.hashing import hash_uniform
 from retention.models import risk as risk_models
 from retention.models import survival as surv_models
 from retention.models import uplift as uplift_models
-from retention.models.boosting import contributions, expected_margin
+from retention.models.boosting import Booster, Growth, boosting_blocks, contributions, expected_margin
+from retention.models.prep import feature_spec
 from retention.models.search import run_trials
+from retention.models.trees import fit_inputs, near_rows
 from retention.operators import features as feat
 from retention.operators import quality
 from retention.operators import risk_metrics as rm
 from retention.operators import survival_metrics as sm
 from retention.operators import uplift_metrics as um
+from retention.operators.point_in_time import cancels_after, features_at, month_ends
 from retention.operators.ranking import rank_rows
 from retention.operators.splits import random_split
 from retention.session import cut_lineage, job_folder, path_exists
@@ -274,6 +280,50 @@ def risk_hyperparameter_sweep(spark: SparkSession, base: str, n_trials: int = 3,
     return spark.read.parquet(os.path.join(out, "trials"))
 
 
+#: How the backtest's models grow; without rows to stop by, their number of trees is fixed.
+BACKTEST_GROWTH, BACKTEST_ROUNDS = Growth(step_size=0.1, max_depth=4, subsampling=0.8, feature_fraction=0.8), 80
+
+
+def walk_forward_backtest(spark: SparkSession, base: str, first: str = "2016-06-30", last: str = "2017-02-28", warm_up: int = 3,
+                          days: int = 30, out_dir: str | None = None) -> DataFrame:
+    """How well churn scores would have held up: at every month end a model of the past scores all paying members.
+
+    A cutoff's model learns from earlier month ends whose outcomes were complete by then, that is ``days`` after them;
+    the first ``warm_up`` month ends only train. Nothing dated after a cutoff can change its scores. Quality metrics and
+    calibration tables of every cutoff are written next to the scores.
+    """
+    t = {name: read_table(spark, base, name) for name in ("members", "transactions", "user_logs")}
+    cutoffs = month_ends(as_date(first), as_date(last))
+    out = out_dir or job_folder(spark, "walk_forward_backtest", *_inputs(base, ("members", "transactions", "user_logs")))
+    cancels = cancels_after(t["transactions"], cutoffs, days).withColumn("cancelled", F.lit(1).cast("bigint"))
+    rows = features_at(t["members"], t["transactions"], t["user_logs"], cutoffs).join(cancels, ["cutoff", "msno"], "left").fillna({"cancelled": 0})
+    rows.write.mode("overwrite").partitionBy("cutoff").parquet(os.path.join(out, "features"))
+    rows = spark.read.parquet(os.path.join(out, "features"))
+    key = F.xxhash64("cutoff", "msno")
+
+    def scored(cutoff) -> DataFrame:
+        past = rows.where(F.col("cutoff").isin([c for c in cutoffs if c + dt.timedelta(days=days) <= cutoff]))
+        inputs = fit_inputs(past, *feature_spec(past, exclude=("cutoff", "cancelled")), "cancelled", key)
+        blocks = boosting_blocks(past, inputs, "cancelled", key, F.lit(True))
+
+        def fit(own):
+            booster = Booster(own, inputs, BACKTEST_GROWTH, 1337)
+            return booster.grow_until_best(BACKTEST_ROUNDS, BACKTEST_ROUNDS)
+
+        model = near_rows(blocks, fit)
+        blocks.unpersist()
+        now = rows.where(F.col("cutoff") == cutoff)
+        return now.select("cutoff", "msno", "cancelled", (1 / (1 + F.exp(-model.margin(now)))).alias("p_cancel"))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        parts = list(pool.map(scored, cutoffs[warm_up:]))
+    functools.reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(os.path.join(out, "scores"))
+    scores = spark.read.parquet(os.path.join(out, "scores"))
+    rm.risk_metric_bundle(scores, ["cutoff"], "p_cancel", "cancelled").write.mode("overwrite").parquet(os.path.join(out, "metrics"))
+    rm.calibration_table(scores, ["cutoff"], "p_cancel", "cancelled").write.mode("overwrite").parquet(os.path.join(out, "calibration"))
+    return scores
+
+
 # ---------------------------------------------------------------- survival
 
 def survival_frame(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF, horizon: int = 90,
