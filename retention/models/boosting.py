@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a yes/no label, with early stopping, later extension and exact explanations.
+"""Gradient-boosted trees for a yes/no label or a number, with early stopping, later extension and exact explanations.
 
 Every tree is grown once. Rows keep their sum of leaf values, so more trees extend a model, and a
 model is cut back to its best round by leaving trees out.
@@ -16,11 +16,10 @@ from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retention.models.trees import Inputs, LocalBlocks, Trees, binned_blocks, drawn, grow, matrix
+from retention.models.trees import Inputs, LocalBlocks, Trees, binned_blocks, drawn, grow, leaf_column, matrix, near_rows
 
 #: Gradients are added up as whole multiples of 2^-20.
 UNIT = 2.0 ** 20
-RIDGE = 1.0
 #: Rounds after which rows store their margin anew instead of adding the latest trees in every job.
 REFRESH = 16
 
@@ -58,23 +57,10 @@ class Boosted:
 
     def margin(self, df: DataFrame) -> Column:
         """Log odds of every row of ``df``."""
-        width, feature, value, start = len(self.inputs.names), self.feature, self.value, self.start
-        threshold = Trees(feature, self.cut).thresholds(self.inputs)
-        depth = Trees(feature, self.cut).depth
-
-        @F.arrow_udf("double")
-        def scored(rows: pa.Array) -> pa.Array:
-            x, at = matrix(rows, width), np.arange(len(rows))
-            out = np.full(len(rows), start)
-            for t in range(len(feature)):
-                node = np.zeros(len(rows), np.int64)
-                for _ in range(depth):
-                    f = feature[t, node]
-                    node = np.where(f >= 0, 2 * node + 1 + (x[at, f] > threshold[t, node]), node)
-                out += value[t, node]
-            return pa.array(out)
-
-        return scored(self.inputs.column(df))
+        return self.start + leaf_column(Trees(self.feature, self.cut), self.inputs, self.value[:, :, None], df)[0]
+
+    def probability(self, df: DataFrame) -> Column:
+        return 1.0 / (1.0 + F.exp(-self.margin(df)))
 
     def meta(self) -> dict:
         return {"numeric": self.inputs.numeric, "categories": self.inputs.categories, "edges": self.inputs.edges, "start": self.start,
@@ -105,6 +91,9 @@ class Growth:
     subsampling: float = 1.0
     feature_fraction: float = 1.0
     min_instances: int = 20
+    ridge: float = 1.0
+    #: For a number the squared error counts instead of the log loss, and the margin is the prediction.
+    of_number: bool = False
 
 
 def boosting_blocks(data: DataFrame, inputs: Inputs, label: str, key: Column, learn: Column) -> RDD:
@@ -122,7 +111,8 @@ class Booster:
             if not n:
                 raise ValueError("no training rows")
             empty = np.zeros((0, 2 ** (growth.max_depth + 1) - 1))
-            model = Boosted(inputs, math.log((ones + 0.5) / (n - ones + 0.5)), empty.astype(np.int32), empty.astype(np.int32), empty, empty)
+            start = ones / n if growth.of_number else math.log((ones + 0.5) / (n - ones + 0.5))
+            model = Boosted(inputs, float(start), empty.astype(np.int32), empty.astype(np.int32), empty, empty)
         self.model, self.state = model, None
         self._refresh()
 
@@ -134,13 +124,14 @@ class Booster:
             before.unpersist()
 
     def loss(self) -> float | None:
-        """Mean log loss of the rows that are not learnt from."""
-        model, since = self.model, self.since
+        """Mean loss of the rows that are not learnt from."""
+        model, since, of_number = self.model, self.since, self.growth.of_number
 
         def added(block: dict) -> np.ndarray:
             held = block["learn"] == 0
             x = block["margin"][held] + model.margin_of_bins(block["bins"][held], since)
-            return np.array([held.sum(), np.logaddexp(0, np.where(block["label"][held] == 1, -x, x)).sum()])
+            y = block["label"][held]
+            return np.array([held.sum(), ((y - x) ** 2 if of_number else np.logaddexp(0, np.where(y == 1, -x, x))).sum()])
 
         n, total = self.state.map(added).treeReduce(np.add)
         return total / n if n else None
@@ -150,28 +141,29 @@ class Booster:
             if len(self.model) - self.since >= REFRESH:
                 self._refresh()
             model, since, number, seed = self.model, self.since, len(self.model), self.seed
-            share, least = self.growth.subsampling, self.growth.min_instances
+            growth = self.growth
 
             def stats(block: dict, tree: int, node: np.ndarray) -> np.ndarray:
-                p = _sigmoid(block["margin"] + model.margin_of_bins(block["bins"], since))
-                used = (block["learn"] == 1) & (drawn(block["key"], seed, number) < share)
-                values = np.stack([np.rint((block["label"] - p) * UNIT), np.rint(p * (1 - p) * UNIT), np.ones(len(p))], axis=1)
+                x = block["margin"] + model.margin_of_bins(block["bins"], since)
+                p, curve = (x, np.ones(len(x))) if growth.of_number else (_sigmoid(x), _sigmoid(x) * _sigmoid(-x))
+                used = (block["learn"] == 1) & (drawn(block["key"], seed, number) < growth.subsampling)
+                values = np.stack([np.rint((block["label"] - p) * UNIT), np.rint(curve * UNIT), np.ones(len(p))], axis=1)
                 return np.where(used[:, None], values, 0).astype(np.int64)
 
             def gain(left: np.ndarray, total: np.ndarray) -> np.ndarray:
                 right = total - left
-                score = lambda s: (s[..., 0] / UNIT) ** 2 / (s[..., 1] / UNIT + RIDGE)
-                fits = (left[..., 2] >= least) & (right[..., 2] >= least)
+                score = lambda s: (s[..., 0] / UNIT) ** 2 / (s[..., 1] / UNIT + growth.ridge)
+                fits = (left[..., 2] >= growth.min_instances) & (right[..., 2] >= growth.min_instances)
                 return np.where(fits, score(left) + score(right) - score(total) - 1e-9, -np.inf)
 
             trees = Trees.stumps(1, self.growth.max_depth)
             value, weight = np.zeros(trees.feature.shape), np.zeros(trees.feature.shape)
 
             def seen(tree: int, node: int, total: np.ndarray) -> None:
-                value[tree, node] = self.growth.step_size * (total[0] / UNIT) / (total[1] / UNIT + RIDGE)
+                value[tree, node] = growth.step_size * (total[0] / UNIT) / (total[1] / UNIT + growth.ridge)
                 weight[tree, node] = total[2]
 
-            grow(self.state, trees, self.width, stats, 3, gain, self.growth.feature_fraction, seed, number, seen)
+            grow(self.state, trees, self.width, lambda nodes: stats, 3, gain, self.growth.feature_fraction, seed, number, seen)
             self.model = model.more(trees.feature, trees.cut, value, weight)
 
     def grow_until_best(self, rounds: int, patience: int) -> Boosted:
@@ -189,6 +181,15 @@ class Booster:
         return self.model.first(best)
 
 
+def fit_boosted(data: DataFrame, inputs: Inputs, label: str, key: Column, growth: Growth, rounds: int, seed: int) -> Boosted:
+    """A model of a fixed number of trees that learns from all rows."""
+    blocks = boosting_blocks(data, inputs, label, key, F.lit(True))
+    try:
+        return near_rows(blocks, lambda rows: Booster(rows, inputs, growth, seed).grow_until_best(rounds, rounds))
+    finally:
+        blocks.unpersist()
+
+
 # ---------------------------------------------------------------- explanations
 
 def expected_margin(model: Boosted) -> float:

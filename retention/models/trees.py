@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+#: Changes whenever saved models can no longer be read or would be grown differently.
+FORMAT = 1
 #: Stands for a missing value: below every other one, so that it always goes left.
 MISSING = float(np.finfo(np.float64).min)
 MOST_BINS = 64
@@ -177,18 +179,19 @@ class Trees:
         return out
 
 
-def node_sums(blocks: RDD, trees: Trees, active: list[tuple[int, int]], stats: Callable[[dict, int, np.ndarray], np.ndarray], width: int,
-              features: int, bins: int = MOST_BINS) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
-    """Sums of ``stats`` by node, feature and bin, for as many nodes at once as one job should bring.
+#: Whole numbers for every row of a block, given the tree and the node in which each row ends.
+Stats = Callable[[dict, int, np.ndarray], np.ndarray]
 
-    ``stats(block, tree, node)`` gives ``width`` whole numbers for every row of a block.
-    """
-    step = max(1, MOST_SUMS // (features * bins * width))
-    for at in range(0, len(active), step):
-        some = active[at:at + step]
+
+def node_sums(blocks: RDD | LocalBlocks, trees: Trees, nodes: list[tuple[int, int]], stats: Stats, width: int, features: Sequence[int],
+              bins: int = MOST_BINS) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
+    """Sums of the ``width`` statistics by node, feature and bin, for as many (tree, node) at once as one job should bring."""
+    step = max(1, MOST_SUMS // (len(features) * bins * width))
+    for at in range(0, len(nodes), step):
+        some = nodes[at:at + step]
 
         def summed(rows: Iterator[dict], some=some) -> Iterator[np.ndarray]:
-            out = np.zeros((len(some), features, bins, width), np.int64)
+            out = np.zeros((len(some), len(features), bins, width), np.int64)
             for block in rows:
                 for tree in sorted({t for t, _ in some}):
                     node = trees.leaves(tree, block["bins"])
@@ -200,32 +203,27 @@ def node_sums(blocks: RDD, trees: Trees, active: list[tuple[int, int]], stats: C
                     here = np.flatnonzero((local >= 0) & values.any(axis=1))
                     base, weights = local[here] * bins, values[here].T.astype(np.float64)
                     part = block["bins"][here]
-                    for f in range(features):
+                    for i, f in enumerate(features):
                         spot = base + part[:, f]
                         for s in range(width):
-                            out[own, f, :, s] += np.bincount(spot, weights[s], len(own) * bins).reshape(len(own), bins).astype(np.int64)
+                            out[own, i, :, s] += np.bincount(spot, weights[s], len(own) * bins).reshape(len(own), bins).astype(np.int64)
             yield out
 
         yield some, blocks.mapPartitions(summed).treeReduce(np.add)
 
 
-def grow(blocks: RDD, trees: Trees, features: int, stats: Callable, width: int, gain: Callable[[np.ndarray, np.ndarray], np.ndarray],
-         fraction: float, seed: int, first: int = 0, seen: Callable[[int, int, np.ndarray], None] = lambda *_: None,
-         prepare: Callable[[list[tuple[int, int]]], Callable] | None = None) -> None:
+def grow(blocks: RDD | LocalBlocks, trees: Trees, features: int, stats_of: Callable[[list[tuple[int, int]]], Stats], width: int,
+         gain: Callable[[np.ndarray, np.ndarray], np.ndarray], fraction: float, seed: int, first: int = 0,
+         seen: Callable[[int, int, np.ndarray], None] = lambda *_: None) -> None:
     """Split the trees level by level where ``gain(left, all)`` is highest and above zero, ties to the lower feature and bin.
 
-    A node tries a share ``fraction`` of the features, drawn by ``seed``, tree (counted from ``first``) and node. ``seen``
-    gets every node's sums; ``prepare`` may make a level's ``stats`` from its nodes.
+    A node tries a share ``fraction`` of the features, drawn by ``seed``, tree (counted from ``first``) and node.
+    ``stats_of`` gives the statistics of a level's nodes; ``seen`` gets every node's sums.
     """
-    active = [(t, 0) for t in range(len(trees.feature))]
-    for level in range(trees.depth + 1):
-        if not active:
-            return
-        own_stats = prepare(active) if prepare and level < trees.depth else stats
-        following = []
-        if level == trees.depth:
-            return
-        for some, sums in node_sums(blocks, trees, active, own_stats, width, features):
+    nodes = [(t, 0) for t in range(len(trees.feature))]
+    for _ in range(trees.depth):
+        splits = []
+        for some, sums in node_sums(blocks, trees, nodes, stats_of(nodes), width, range(features)) if nodes else ():
             total = sums[:, 0].sum(axis=1)
             left = np.cumsum(sums, axis=2)[:, :, :-1]
             gains = gain(left, np.broadcast_to(total[:, None, None], left.shape))
@@ -234,12 +232,30 @@ def grow(blocks: RDD, trees: Trees, features: int, stats: Callable, width: int,
                 tried = np.random.default_rng((seed, first + t, n)).permutation(features)[:max(1, round(fraction * features))]
                 own = np.full(gains.shape[1:], -np.inf)
                 own[tried] = gains[i, tried]
-                best = int(np.argmax(own))
-                if own.flat[best] > 0:
-                    f, cut = divmod(best, own.shape[1])
-                    following.append((t, n, f, cut))
-                    for child, part in ((2 * n + 1, left[i, f, cut]), (2 * n + 2, total[i] - left[i, f, cut])):
-                        seen(t, child, part)
-        for t, n, f, cut in following:
+                f, cut = divmod(int(np.argmax(own)), own.shape[1])
+                if own[f, cut] > 0:
+                    splits.append((t, n, f, cut))
+                    seen(t, 2 * n + 1, left[i, f, cut])
+                    seen(t, 2 * n + 2, total[i] - left[i, f, cut])
+        for t, n, f, cut in splits:
             trees.feature[t, n], trees.cut[t, n] = f, cut
-        active = [(t, c) for t, n, _, _ in following for c in (2 * n + 1, 2 * n + 2)]
+        nodes = [(t, child) for t, n, _, _ in splits for child in (2 * n + 1, 2 * n + 2)]
+
+
+def leaf_column(trees: Trees, inputs: Inputs, values: np.ndarray, df: DataFrame) -> Column:
+    """For every row of ``df`` the sum over all trees of its leaf's values (``values``: by tree, node and position)."""
+    width, feature, threshold, depth = len(inputs.names), trees.feature, trees.thresholds(inputs), trees.depth
+
+    @F.arrow_udf("array<double>")
+    def summed(rows: pa.Array) -> pa.Array:
+        x, at = matrix(rows, width), np.arange(len(rows))
+        out = np.zeros((len(rows), values.shape[2]))
+        for t in range(len(feature)):
+            node = np.zeros(len(rows), np.int64)
+            for _ in range(depth):
+                f = feature[t, node]
+                node = np.where(f >= 0, 2 * node + 1 + (x[at, f] > threshold[t, node]), node)
+            out += values[t, node]
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * out.shape[1], pa.int32()), pa.array(out.ravel()))
+
+    return summed(inputs.column(df))

@@ -12,6 +12,7 @@ import datetime as dt
 import functools
 import math
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,10 @@ from retention.functions.hashing import hash_uniform
 from retention.models import risk as risk_models
 from retention.models import survival as surv_models
 from retention.models import uplift as uplift_models
-from retention.models.boosting import Booster, Growth, boosting_blocks, contributions, expected_margin
+from retention.models.boosting import Growth, contributions, expected_margin, fit_boosted
 from retention.models.prep import feature_spec
 from retention.models.search import run_trials
-from retention.models.trees import fit_inputs, near_rows
+from retention.models.trees import FORMAT, fit_inputs
 from retention.operators import features as feat
 from retention.operators import quality
 from retention.operators import risk_metrics as rm
@@ -104,7 +105,7 @@ def fitted_risk_model(spark: SparkSession, base: str, estimator: str = "boosted_
         raise ValueError(f"unknown estimator {estimator!r}")
     folder = os.path.join(job_folder(spark, "risk_model", *_inputs(base, SUBSCRIPTION_INPUTS)),
                           f"{estimator}-{calibration}-{cutoff}-"
-                          f"{_settings_tag(risk_models.PRESETS[estimator])}")
+                          f"{_settings_tag(FORMAT, risk_models.PRESETS[estimator])}")
     if path_exists(spark, os.path.join(folder, "meta")):
         return risk_models.RiskModel.load(folder)
     model = risk_models.fit_risk_model(_risk_data(spark, base, cutoff), estimator, calibration)
@@ -129,7 +130,7 @@ def fitted_listening_model(spark: SparkSession, base: str, estimator: str = "boo
     if estimator not in risk_models.PRESETS:
         raise ValueError(f"unknown estimator {estimator!r}")
     folder = os.path.join(job_folder(spark, "listening_churn_model", *_inputs(base, ("user_logs", "churn_labels"))),
-                          f"{estimator}-{calibration}-{cutoff}-{_settings_tag(risk_models.PRESETS[estimator])}")
+                          f"{estimator}-{calibration}-{cutoff}-{_settings_tag(FORMAT, risk_models.PRESETS[estimator])}")
     if path_exists(spark, os.path.join(folder, "meta")):
         return risk_models.RiskModel.load(folder)
     t = load_subscription(spark, base)
@@ -304,16 +305,9 @@ def walk_forward_backtest(spark: SparkSession, base: str, first: str = "2016-06-
     def scored(cutoff) -> DataFrame:
         past = rows.where(F.col("cutoff").isin([c for c in cutoffs if c + dt.timedelta(days=days) <= cutoff]))
         inputs = fit_inputs(past, *feature_spec(past, exclude=("cutoff", "cancelled")), "cancelled", key)
-        blocks = boosting_blocks(past, inputs, "cancelled", key, F.lit(True))
-
-        def fit(own):
-            booster = Booster(own, inputs, BACKTEST_GROWTH, 1337)
-            return booster.grow_until_best(BACKTEST_ROUNDS, BACKTEST_ROUNDS)
-
-        model = near_rows(blocks, fit)
-        blocks.unpersist()
+        model = fit_boosted(past, inputs, "cancelled", key, BACKTEST_GROWTH, BACKTEST_ROUNDS, seed=1337)
         now = rows.where(F.col("cutoff") == cutoff)
-        return now.select("cutoff", "msno", "cancelled", (1 / (1 + F.exp(-model.margin(now)))).alias("p_cancel"))
+        return now.select("cutoff", "msno", "cancelled", model.probability(now).alias("p_cancel"))
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         parts = list(pool.map(scored, cutoffs[warm_up:]))
@@ -342,7 +336,7 @@ def fitted_survival_model(spark: SparkSession, base: str, estimator: str = "cox"
         raise ValueError(f"unknown estimator {estimator!r}")
     folder = os.path.join(job_folder(spark, "survival_model", *_inputs(base, ("members", "transactions",
                                                                                "user_logs"))),
-                          f"{estimator}-{horizon}-{_settings_tag(surv_models.fit_cox.__defaults__, surv_models.fit_forest.__defaults__)}")
+                          f"{estimator}-{horizon}-{_settings_tag(FORMAT, surv_models.fit_cox.__defaults__, surv_models.fit_forest.__defaults__)}")
     if path_exists(spark, os.path.join(folder, "meta")):
         return surv_models.load_survival(folder)
     data = survival_frame(spark, base, horizon=horizon)
@@ -406,13 +400,13 @@ def experiment_rows(spark: SparkSession, base: str) -> DataFrame:
     return uplift_models.experiment_folds(read_trial(spark, base))
 
 
-def fitted_uplift_model(spark: SparkSession, base: str, learner: str = "t") -> uplift_models.UpliftModel:
+def fitted_uplift_model(spark: SparkSession, base: str, learner: str = "t"):
     if learner not in uplift_models.LEARNERS:
         raise ValueError(f"unknown learner {learner!r}")
     folder = os.path.join(job_folder(spark, "uplift_model", *_inputs(base, ["trial_customers"])),
-                          f"{learner}-{_settings_tag(uplift_models.fit_uplift.__defaults__)}")
+                          f"{learner}-{_settings_tag(FORMAT, uplift_models.GROWTH, uplift_models.fit_uplift.__defaults__)}")
     if path_exists(spark, os.path.join(folder, "meta")):
-        return uplift_models.UpliftModel.load(folder)
+        return uplift_models.load_uplift(folder)
     rows = experiment_rows(spark, base)
     model = uplift_models.fit_uplift(rows.where(F.col("fold") != 0), learner)
     model.save(folder)
@@ -453,6 +447,44 @@ def causal_forest_uplift(spark: SparkSession, base: str) -> DataFrame:
     return _uplift_scores(spark, base, "forest")
 
 
+#: Names under which learners are compared.
+COMPARED_LEARNERS = {"t_learner": "t", "x_learner": "x", "dr_learner": "dr", "causal_forest": "forest"}
+
+
+def uplift_learner_comparison(spark: SparkSession, base: str, learners: Sequence[str] = tuple(COMPARED_LEARNERS),
+                              out_dir: str | None = None) -> DataFrame:
+    """Every learner's uplift for every customer of the experiment, from models that never saw that customer.
+
+    Metrics over all rows are written for each learner, with the one of the largest Qini coefficient marked as ``chosen``;
+    that learner is fitted on all rows and saved in ``best_model``.
+    """
+    if not learners or set(learners) - set(COMPARED_LEARNERS):
+        raise ValueError(f"learners must be some of {sorted(COMPARED_LEARNERS)}")
+    rows = experiment_rows(spark, base).persist()
+    folds = sorted(r.fold for r in rows.select("fold").distinct().collect())
+
+    def scored(task: tuple[str, int]) -> DataFrame:
+        name, fold = task
+        model = uplift_models.fit_uplift(rows.where(F.col("fold") != fold), COMPARED_LEARNERS[name])
+        out = model.predict(rows.where(F.col("fold") == fold), ["trial_id", "fold", "treatment", "outcome"])
+        return out.select(F.lit(name).alias("learner"), "trial_id", "fold", "uplift", "treatment", "outcome")
+
+    out = out_dir or job_folder(spark, "uplift_learner_comparison", *_inputs(base, ["trial_customers"]))
+    try:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            parts = list(pool.map(scored, [(name, fold) for name in dict.fromkeys(learners) for fold in folds]))
+        functools.reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(os.path.join(out, "scores"))
+        scores = spark.read.parquet(os.path.join(out, "scores"))
+        metrics = um.uplift_metric_bundle(scores.withColumnRenamed("learner", "run_id")).withColumnRenamed("run_id", "learner").toPandas()
+        best = metrics.sort_values(["qini", "learner"], ascending=[False, True])["learner"].iloc[0]
+        metrics["chosen"] = metrics["learner"] == best
+        spark.createDataFrame(metrics).coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "metrics"))
+        uplift_models.fit_uplift(rows, COMPARED_LEARNERS[best]).save(os.path.join(out, "best_model"))
+    finally:
+        rows.unpersist()
+    return scores
+
+
 # ---------------------------------------------------------------- scoring and report
 
 SCORE_MEANING = {
