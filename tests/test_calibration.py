@@ -1,7 +1,10 @@
 import numpy as np
+import pandas as pd
 import pytest
 
+from retention.models import calibration
 from retention.models.calibration import fit_isotonic
+from retention.operators.risk_metrics import run_comparison
 from retention.plans import metric_jobs as jobs
 
 
@@ -40,3 +43,35 @@ def test_platt_matches_exact_optimum(spark, base):
         a, b = _newton(v.p_churn.to_numpy(), v.is_churn.to_numpy().astype(float))
         assert g.slope.iloc[0] == pytest.approx(a, rel=1e-4, abs=1e-6)
         assert g.intercept.iloc[0] == pytest.approx(b, rel=1e-4, abs=1e-6)
+
+
+def test_hundreds_of_runs_equal_single_fits(spark, monkeypatch):
+    # Made-up scores; one run holds a third of all rows, one has a single class, one has no validation rows.
+    rng = np.random.default_rng(2)
+    run = np.where(rng.random(30_000) < 1 / 3, 0, rng.integers(1, 300, 30_000))
+    rows = pd.DataFrame({"run_id": [f"r{i:03d}" for i in run], "msno": [f"m{i}" for i in range(len(run))],
+                         "split": np.where(rng.random(len(run)) < 0.7, "val", "test"), "p_churn": rng.random(len(run)).round(3)})
+    rows["is_churn"] = (rng.random(len(run)) < rows["p_churn"] ** 2).astype(int)
+    rows.loc[rows["run_id"] == "r005", "is_churn"] = 0
+    rows.loc[rows["run_id"] == "r006", "split"] = "test"
+    scores = spark.createDataFrame(rows)
+    smooth = calibration.isotonic_by_run(scores, slice_rows=2_000).toPandas()
+    logistic = calibration.platt_by_run(scores).toPandas()
+    assert len(smooth) == len(logistic) == (rows["split"] == "test").sum()
+    assert smooth[smooth["run_id"] == "r006"]["p_calibrated"].isna().all() and logistic[logistic["run_id"] == "r006"]["p_calibrated"].isna().all()
+    assert (logistic[logistic["run_id"] == "r005"]["p_calibrated"] == 0).all()
+    for name in ("r000", "r001", "r299"):
+        own = scores.where(f"run_id = '{name}'")
+        model = fit_isotonic(own.where("split = 'val'"), "p_churn", "is_churn")
+        want = calibration.apply_isotonic(model, own.where("split = 'test'"), "p_churn").toPandas().set_index("msno")["p_calibrated"]
+        got = smooth[smooth["run_id"] == name].set_index("msno")["p_calibrated"]
+        assert got.to_dict() == pytest.approx(want.to_dict())
+        v = rows[(rows["run_id"] == name) & (rows["split"] == "val")]
+        fit = logistic[logistic["run_id"] == name].iloc[0]
+        assert (fit.slope, fit.intercept) == pytest.approx(_newton(v["p_churn"].to_numpy(), v["is_churn"].to_numpy().astype(float)), rel=1e-6)
+
+
+def test_many_runs_are_compared(spark):
+    rows = spark.range(900).selectExpr("concat('r', id % 90) AS run_id", "concat('m', id div 90) AS msno", "(id % 7) / 7.0D AS p_churn", "id div 90 % 2 AS is_churn")
+    out = run_comparison(rows)
+    assert out.count() == 90 * 89 // 2 and out.where("n_common <> 10 OR run_a >= run_b OR auc_diff IS NULL").count() == 0
