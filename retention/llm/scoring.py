@@ -60,10 +60,13 @@ class _Chunk:
         inner = np.flatnonzero(self.inner)
         self.triples, self.triple = np.unique((self.pair[inner - 1] << 32) | self.tokens[inner], return_inverse=True)
         deal = lambda x: ((x.astype(np.uint64) * _ODD) >> np.uint64(33)).astype(np.int64) % shards
-        self.word_shard = deal(self.words)
         first, second = self.words[self.pairs >> 32], self.words[self.pairs & 0xFFFFFFFF]
-        self.pair_shard = deal(first + second % max(SPREAD, shards // SPREAD))
-        self.triple_shard = self.pair_shard[self.triples >> 32]
+        pair_shard = deal(first + second % max(SPREAD, shards // SPREAD))
+        # Places of every shard's words, pairs and triples, found by sorting once.
+        self.places = []
+        for shard in (deal(self.words), pair_shard, pair_shard[self.triples >> 32]):
+            order = np.argsort(shard, kind="stable")
+            self.places.append(np.split(order, np.searchsorted(shard[order], np.arange(1, shards))))
 
     def counts(self, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         some = np.repeat(learnt, self.lengths)
@@ -71,14 +74,14 @@ class _Chunk:
                 np.bincount(self.triple[some[self.inner]], minlength=len(self.triples)))
 
     def question(self, shard: int) -> dict[str, np.ndarray]:
-        """Places of the shard's words, pairs and triples; the pairs' contexts, how many pairs each has, and the words
-        after it; how many triples each pair has, and the words after it."""
-        pair, triple = np.flatnonzero(self.pair_shard == shard), np.flatnonzero(self.triple_shard == shard)
+        """The pairs' contexts, how many pairs each has, and the words after it; how many triples each pair has, and
+        the words after it."""
+        _, pair, triple = (places[shard] for places in self.places)
         contexts, followed = np.unique(self.pairs[pair] >> 32, return_counts=True)
         thirds = np.diff(np.searchsorted(self.triples[triple] >> 32, np.append(pair, len(self.pairs))))
         after = lambda keys: (self.words[keys & 0xFFFFFFFF] & ((1 << WORD_BITS) - 1)).astype(np.uint32).view(np.int32)
-        return {"word": np.flatnonzero(self.word_shard == shard), "pair": pair, "triple": triple, "contexts": self.words[contexts],
-                "followed": followed, "pairs": after(self.pairs[pair]), "thirds": thirds, "triples": after(self.triples[triple])}
+        return {"contexts": self.words[contexts], "followed": followed, "pairs": after(self.pairs[pair]), "thirds": thirds,
+                "triples": after(self.triples[triple])}
 
 
 def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +90,21 @@ def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(lists.flatten()), np.asarray(lists.value_lengths()).astype(np.int64)
 
 
+#: Columns of small counts: a byte each, and those that reach its limit once more in a column of their own.
+_COUNTS = ("followed", "pair_counts", "thirds", "triple_counts")
+_FULL = 127
+
+
+def _short(name: str, counts: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: np.minimum(counts, _FULL).astype(np.int8), f"{name}_full": counts[counts >= _FULL]}
+
+
+def _long(asked: pa.Table, name: str) -> np.ndarray:
+    counts = _flat(asked[name])[0].astype(np.int64)
+    counts[counts == _FULL] = _flat(asked[f"{name}_full"])[0]
+    return counts
+
+
 def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values, kind))
 
@@ -103,7 +121,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     # The places found on one level are the nodes of the next.
     for level, followed in (("pair", "followed"), ("triple", "thirds")):
         after, n = _flat(asked[f"{level}s"])
-        counts, node = _flat(asked[f"{level}_counts"])[0], np.repeat(place, _flat(asked[followed])[0])
+        counts, node = _long(asked, f"{level}_counts"), np.repeat(place, _long(asked, followed))
         after, seen = after.view(np.uint32).astype(np.int64), counts > 0
         found = Successors(size, (node[seen] << WORD_BITS) | after[seen], counts[seen])
         place, log = found.find(node, after)
@@ -130,24 +148,26 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     keyed, shards = chunked(docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learnt")),
                             CHUNK_BYTES, SHARD_BYTES)
 
+    columns = {"chunk": "long", "shard": "long", "words": "array<long>", "word_counts": "array<int>", "contexts": "array<long>",
+               "pairs": "array<int>", "triples": "array<int>"}
+    columns |= {name: "array<tinyint>" for name in _COUNTS} | {f"{name}_full": "array<int>" for name in _COUNTS}
+    question = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    arrow = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<tinyint>": pa.list_(pa.int8())}
+    kinds = pa.schema([(name, arrow[kind]) for name, kind in columns.items()])
+
     def ask(rows: pa.Table) -> pa.Table:
         own = _Chunk(rows["text"], shards)
         word_counts, pair_counts, triple_counts = own.counts(np.asarray(rows["learnt"]))
         out = []
-        for shard in range(shards):
-            q = own.question(shard)
-            word, pair, triple = q.pop("word"), q.pop("pair"), q.pop("triple")
-            out.append(q | {"chunk": rows[CHUNK][0].as_py(), "shard": shard, "words": own.words[word], "word_counts": word_counts[word],
-                            "pair_counts": pair_counts[pair], "triple_counts": triple_counts[triple]})
-        long, int_ = pa.list_(pa.int64()), pa.list_(pa.int32())
-        kinds = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("words", long), ("word_counts", int_), ("contexts", long),
-                           ("followed", int_), ("pairs", int_), ("pair_counts", int_), ("thirds", int_), ("triples", int_),
-                           ("triple_counts", int_)])
+        for shard, (word, pair, triple) in enumerate(zip(*own.places)):
+            if len(word) or len(pair):
+                row = own.question(shard) | {"pair_counts": pair_counts[pair], "triple_counts": triple_counts[triple]}
+                for name in _COUNTS:
+                    row |= _short(name, row[name])
+                out.append(row | {"chunk": rows[CHUNK][0].as_py(), "shard": shard, "words": own.words[word], "word_counts": word_counts[word]})
         return pa.Table.from_pylist(out, kinds)
 
-    asked = keyed.groupBy(CHUNK).applyInArrow(ask, "chunk long, shard long, words array<long>, word_counts array<int>, "
-                                                     "contexts array<long>, followed array<int>, pairs array<int>, pair_counts array<int>, "
-                                                     "thirds array<int>, triples array<int>, triple_counts array<int>")
+    asked = keyed.groupBy(CHUNK).applyInArrow(ask, question)
     answers = settle(asked.groupBy("shard").applyInArrow(
         _answer, "chunk long, shard long, words array<long>, pairs array<short>, triples array<short>, total long, distinct long"))
     total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
@@ -156,9 +176,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         own = _Chunk(texts["text"], shards)
         n, logs, logs3 = (np.zeros(len(x), np.int64) for x in (own.words, own.pairs, own.triples))
         for shard, words, pairs, triples in zip(answers["shard"].to_pylist(), *(answers[x] for x in ("words", "pairs", "triples"))):
-            n[own.word_shard == shard] = np.asarray(words.values)
-            logs[own.pair_shard == shard] = np.asarray(pairs.values)
-            logs3[own.triple_shard == shard] = np.asarray(triples.values)
+            for found, places, values in zip((n, logs, logs3), own.places, (words, pairs, triples)):
+                found[places[shard]] = np.asarray(values.values)
         unknown = DISCOUNT * distinct / total if total else 1.0
         share = np.where(n > 0, (n - DISCOUNT) / max(total, 1), unknown)
         before, after = own.pairs >> 32, own.pairs & 0xFFFFFFFF
