@@ -26,15 +26,6 @@ def yyyymmdd_to_date(c: Column | str) -> Column:
     return F.when(F.length(s) == 8, F.try_to_date(s, "yyyyMMdd"))
 
 
-def date_to_yyyymmdd(c: Column) -> Column:
-    return F.date_format(c, "yyyyMMdd").cast("bigint")
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (negative when reversed; NULL-safe)."""
-    return F.datediff(later, earlier)
-
-
 def dated_before(c: str, cutoff: str | dt.date) -> Column:
     """Whether the integer YYYYMMDD column holds a real date before the cutoff.
 
@@ -42,7 +33,3 @@ def dated_before(c: str, cutoff: str | dt.date) -> Column:
     """
     day = as_date(cutoff)
     return (F.col(c) < int(day.strftime("%Y%m%d"))) & (yyyymmdd_to_date(c) < F.lit(day))
-
-
-def cutoff_lit(cutoff: str | dt.date) -> Column:
-    return F.lit(as_date(cutoff))

@@ -25,7 +25,3 @@ def log1p_pos(c: Column) -> Column:
 def flag(cond: Column) -> Column:
     """0/1 flag of a condition whose NULL counts as false."""
     return F.coalesce(cond, F.lit(False)).cast("bigint")
-
-
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)

@@ -14,9 +14,3 @@ def hash_uniform(id_col: Column, seed: int) -> Column:
     """U[0,1) from the first 32 bits of md5("<id>:<seed>")."""
     h = F.md5(F.concat_ws(":", id_col.cast("string"), F.lit(str(seed))))
     return F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-
-
-def hash_uniform_fast(id_col: Column, seed: int) -> Column:
-    """U[0,1) from xxhash64(id, seed): cheaper, used where external reproduction is not needed."""
-    h = F.xxhash64(id_col, F.lit(seed))
-    return (F.pmod(h, F.lit(1 << 52)).cast("double")) / F.lit(float(1 << 52))

@@ -7,6 +7,7 @@ from retention.operators import quality
 from retention.operators.ranking import rank_rows
 from retention.operators.risk_metrics import run_comparison
 from retention.operators.splits import random_split
+from retention.plans import quality_jobs
 
 
 def test_ranks_do_not_depend_on_bucket_size(spark):
@@ -46,3 +47,11 @@ def test_runs_without_common_members_are_compared(spark):
     rows = [("r1", "a", 0.2, 0), ("r1", "b", 0.9, 1), ("r2", "c", 0.5, 1)]
     out = run_comparison(spark.createDataFrame(rows, "run_id string, msno string, p_churn double, is_churn bigint")).collect()
     assert [(r.run_a, r.run_b, r.n_common, r.auc_diff) for r in out] == [("r1", "r2", 0, None)]
+
+
+def test_text_in_a_numeric_column_is_reported(spark, tmp_path):
+    # Made-up experiment file with words where numbers belong.
+    (tmp_path / "trial_customers.csv").write_text("trial_id,f0,treatment,outcome\n1,abc,1,0\n2,0.5,x,1\n3,,0,\n")
+    got = {(r.column_name, r.check_name): r.n_failed for r in quality_jobs.validate_trial_table(spark, str(tmp_path)).collect()}
+    assert got == {("f0", "numeric"): 1, ("treatment", "isin"): 1, ("treatment", "not_null"): 0, ("outcome", "isin"): 0,
+                   ("outcome", "not_null"): 1, ("*", "treated_share"): 0}
