@@ -35,9 +35,9 @@ SHORT_PIECE = 64
 
 #: Pieces remembered between batches of one partition, and tokens of all together; beyond either only pieces stay
 #: that several batches held and that are not long.
-REMEMBERED, REMEMBERED_TOKENS = 300_000, 2_000_000
+REMEMBERED, REMEMBERED_TOKENS = 200_000, 2_000_000
 #: Text split at once, text whose new pieces are learnt together, and bytes contracted by one statement.
-SLICE_BYTES, GROUP_BYTES, STATEMENT_BYTES = 2 << 20, 8 << 20, 300_000
+SLICE_BYTES, GROUP_BYTES, STATEMENT_BYTES = 1 << 20, 8 << 20, 300_000
 
 ONE_PAIR_A_STEP = """
 WITH RECURSIVE state(step, word, pos, tok, next, id) AS (
@@ -83,8 +83,11 @@ WITH RECURSIVE state(word, pos, step, tok) USING KEY (word, pos) AS (
 SELECT word, tok FROM state WHERE tok IS NOT NULL ORDER BY word, pos
 """
 
+#: Rows are sorted once for all texts; the database's only thread then aggregates them in this order.
 DECODE = """
-SELECT doc, string_agg(chars, '' ORDER BY pos) AS chars FROM ids JOIN vocabulary ON id = tok GROUP BY doc
+SELECT doc, string_agg(chars, '') AS chars
+FROM (SELECT doc, chars FROM ids JOIN vocabulary ON id = tok ORDER BY pos)
+GROUP BY doc
 """
 
 
