@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retention.functions.dates import DEFAULT_CUTOFF
-from retention.operators import drift
+from retention.operators import cohorts, drift
 from retention.operators import features as feat
 from retention.sources.tables import read_table
 
@@ -52,3 +52,8 @@ def feature_drift_report(spark: SparkSession, base: str, baseline: str = "2016-1
     """How far each payment and listening feature moved between two cutoffs."""
     payments, logs = read_table(spark, base, "transactions"), read_table(spark, base, "user_logs")
     return drift.distribution_shift(drift.feature_values(payments, logs, baseline), drift.feature_values(payments, logs, current))
+
+
+def cohort_retention(spark: SparkSession, base: str, last_month: str = "2017-06") -> DataFrame:
+    """Members still subscribed, and what they pay, by month of first payment and months since."""
+    return cohorts.cohort_retention(read_table(spark, base, "transactions"), last_month)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retention.operators import live_scores
 from retention.operators import risk_metrics as rm
 from retention.operators import survival_metrics as sm
 from retention.operators import uplift_metrics as um
@@ -49,6 +50,11 @@ def risk_run_comparison(spark: SparkSession, base: str) -> DataFrame:
     return rm.run_comparison(_risk(spark, base).where(F.col("split") == "test"))
 
 
+def live_score_quality(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """How well the churn scores in force on each day foretold who cancelled in the following days."""
+    return live_scores.live_score_quality(read_table(spark, base, "score_updates"), read_table(spark, base, "transactions"), days)
+
+
 def split_rates(spark: SparkSession, base: str) -> DataFrame:
     r = _risk(spark, base).groupBy("run_id", "split").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg(F.col("is_churn").cast("double")).alias("rate")) \

@@ -38,7 +38,7 @@ SURVIVAL_SCORES = [("run_id", "string"), ("msno", "string"), ("split", "string")
 CAMPAIGN_POPULATION = [("customer_id", "bigint"), ("segment", "string"), ("risk_score", "double"),
                        ("uplift_score", "double"), ("base_outcome", "double"),
                        ("treatment_lift", "double")]
-SCORE_UPDATES = [("run_id", "string"), ("msno", "string"), ("batch_at", "timestamp"), ("p_churn", "double")]
+SCORE_UPDATES = [("run_id", "string"), ("msno", "string"), ("batch_at", "timestamp_ntz"), ("p_churn", "double")]
 
 DECLARED = {
     "members": MEMBERS,

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,21 +78,8 @@ def daily_rollup_batch(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum("secs_played"), F.lit(0.0)).alias("total_secs"))
 
 
-def late_audit_stream(events: DataFrame) -> DataFrame:
-    """Streaming per-day delivery audit: events, redeliveries, late events, worst delay."""
-    delay = (F.unix_micros("received_at") - F.unix_micros("played_at"))
-    wm = events.withWatermark("played_at", LATENESS)
-    per_event = wm.groupBy(F.window("played_at", "1 day").alias("w"), "event_id").agg(
-        F.count(F.lit(1)).alias("_copies"), F.max(delay).alias("_delay"))
-    per_day = per_event.groupBy(F.window(F.window_time("w"), "1 day").alias("d")).agg(
-        F.count(F.lit(1)).alias("n_events"), F.sum(F.col("_copies") - 1).alias("n_redelivered"),
-        F.count_if(F.col("_delay") > 3_600_000_000).alias("n_late"), F.max("_delay").alias("_max"))
-    return per_day.select(F.to_date(F.col("d.start")).alias("day"), "n_events",
-                          F.col("n_redelivered").cast("bigint"), "n_late",
-                          F.floor(F.col("_max") / 1_000_000).cast("bigint").alias("max_delay_seconds"))
-
-
-def late_audit_batch(events: DataFrame) -> DataFrame:
+def late_audit(events: DataFrame) -> DataFrame:
+    """Per play day: events, redeliveries, events more than an hour late, and the longest delay."""
     delay = (F.unix_micros("received_at") - F.unix_micros("played_at"))
     per_event = events.groupBy(F.to_date("played_at").alias("day"), "event_id").agg(
         F.count(F.lit(1)).alias("_copies"), F.max(delay).alias("_delay"))
@@ -137,14 +125,31 @@ def _played_since(events: DataFrame, first_day) -> DataFrame:
     return events.where(F.col("played_at") >= F.lit(dt.datetime.combine(first_day, dt.time())))
 
 
-def job_folder(spark: SparkSession, job: str, base: str) -> str:
-    """Per-input folder under the shared checkpoint folder for a job's output and progress."""
+def stream_folder(spark: SparkSession, job: str, base: str, name: str) -> str:
+    """Folder under the shared checkpoint folder for a job's output and progress over one table.
+
+    New files continue what is there. A stream never reads a file again, so once a file that it has read
+    was replaced by another of the same name, the job starts afresh in a new folder.
+    """
+    path = os.path.join(base, f"{name}.parquet")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length", "modificationTime")
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
-    return scratch_path(spark, f"{job}/{tag}")
+    for start in itertools.count():
+        folder = scratch_path(spark, f"{job}/{tag}/{start}")
+        known = os.path.join(folder, "files")
+        if path_exists(spark, known):
+            before = spark.read.parquet(known)
+            files_now = files.withColumnsRenamed({"length": "length_now", "modificationTime": "time_now"})
+            changed = before.join(files_now, "path").where("length != length_now OR modificationTime != time_now")
+            if not changed.isEmpty():
+                continue
+            files = files.join(before, "path", "left_anti")
+        files.write.mode("append").parquet(known)
+        return folder
 
 
 def play_stream_daily_rollup(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    folder = out_dir or job_folder(spark, "play_daily_rollup", base)
+    folder = out_dir or stream_folder(spark, "play_daily_rollup", base, "play_events")
     out, ck = os.path.join(folder, "table"), os.path.join(folder, "checkpoint")
     run_to_table(daily_rollup_stream(read_play_stream(spark, base)), out, ck)
     return finalise(spark, out, "date", lambda first: daily_rollup_batch(
@@ -152,11 +157,15 @@ def play_stream_daily_rollup(spark: SparkSession, base: str, out_dir: str | None
 
 
 def late_event_audit(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    folder = out_dir or job_folder(spark, "late_event_audit", base)
-    out, ck = os.path.join(folder, "table"), os.path.join(folder, "checkpoint")
-    run_to_table(late_audit_stream(read_play_stream(spark, base)), out, ck)
-    return finalise(spark, out, "day", lambda first: late_audit_batch(
-        _played_since(read_play_batch(spark, base), first)))
+    """Delivery audit of the whole play stream.
+
+    A watermark would drop the latest arrivals, which are what the audit is for. So the stream appends every
+    event's id and times to the job's own table, and the audit is made over that.
+    """
+    folder = out_dir or stream_folder(spark, "late_event_audit", base, "play_events")
+    out, columns = os.path.join(folder, "deliveries"), ["event_id", "played_at", "received_at"]
+    run_to_table(read_play_stream(spark, base).select(*columns), out, os.path.join(folder, "checkpoint"))
+    return late_audit(spark.read.schema(ddl([c for c in PLAY_EVENTS if c[0] in columns])).parquet(out))
 
 
 def stream_listening_refresh(spark: SparkSession, base: str, cutoff: str = "2017-04-01",

@@ -23,9 +23,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from retention.operators.drift import score_moves
+from retention.operators.live_scores import churn_alerts
 from retention.plans.model_jobs import fitted_listening_model, listening_model_rows, score_batch
-from retention.streaming.plays import (_played_since, daily_rollup_batch, daily_rollup_stream, job_folder,
-                                       read_play_batch, read_play_stream, read_stream, run_to_table)
+from retention.streaming.plays import (_played_since, daily_rollup_batch, daily_rollup_stream, read_play_batch,
+                                       read_play_stream, read_stream, run_to_table, stream_folder)
 from retention.sources.tables import SCORE_UPDATES, ddl
 
 # Reference day of the play stream (exclusive): listening windows end the day before.
@@ -119,7 +120,7 @@ def streaming_batch_scoring(spark: SparkSession, base: str, cutoff: str = STREAM
     score came from completing the days still open at the end of the input).
     """
     model = fitted_listening_model(spark, base)
-    folder = out_dir or job_folder(spark, "streaming_batch_scoring", base)
+    folder = out_dir or stream_folder(spark, "streaming_batch_scoring", base, "play_events")
     score_stream(read_play_stream(spark, base), model, folder, cutoff)
     open_scores = complete_open_days(spark, read_play_batch(spark, base), model, folder, cutoff)
     score_path = os.path.join(folder, "scores")
@@ -127,13 +128,23 @@ def streaming_batch_scoring(spark: SparkSession, base: str, cutoff: str = STREAM
     return latest_scores(stream_scores, open_scores)
 
 
-def member_churn_score_drift(spark: SparkSession, base: str, threshold: float = 0.1, out_dir: str | None = None) -> DataFrame:
-    """Share of members whose streamed churn score moved by more than the threshold, per run and day.
+def _streamed_scores(spark: SparkSession, base: str, job: str, out_dir: str | None) -> DataFrame:
+    """All scores that have arrived, appended by a stream to the job's own table.
 
-    The stream appends new scores to the job's own table and keeps its progress, so a stopped job
-    goes on where it was. Late scores change earlier comparisons, hence these are made over the table.
+    The stream keeps its progress, so a stopped job goes on where it was. Late scores change what follows
+    from earlier ones, hence results are made over the table.
     """
-    folder = out_dir or job_folder(spark, "score_drift", base)
+    folder = out_dir or stream_folder(spark, job, base, "score_updates")
     table = os.path.join(folder, "scores")
     run_to_table(read_stream(spark, base, "score_updates", SCORE_UPDATES), table, os.path.join(folder, "checkpoint"))
-    return score_moves(spark.read.schema(ddl(SCORE_UPDATES)).parquet(table), threshold)
+    return spark.read.schema(ddl(SCORE_UPDATES)).parquet(table)
+
+
+def member_churn_score_drift(spark: SparkSession, base: str, threshold: float = 0.1, out_dir: str | None = None) -> DataFrame:
+    """Share of members whose streamed churn score moved by more than the threshold, per run and day."""
+    return score_moves(_streamed_scores(spark, base, "score_drift", out_dir), threshold)
+
+
+def member_churn_alerts(spark: SparkSession, base: str, threshold: float = 0.5, out_dir: str | None = None) -> DataFrame:
+    """One row per time that a member's streamed churn score became high, with when it fell again."""
+    return churn_alerts(_streamed_scores(spark, base, "churn_alerts", out_dir), threshold)
