@@ -18,7 +18,6 @@ CHUNK = "chunk_of_texts"
 #: Text whose keys one shard keeps.
 SHARD_BYTES = 48 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_KEYS = pa.schema([("chunk", pa.int64()), ("shard", pa.int64()), ("keys", pa.list_(pa.int64())), ("many", pa.list_(pa.bool_()))])
 
 
 def chunked(docs: DataFrame, chunk_bytes: int, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
@@ -56,14 +55,19 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys.view(np.uint64) * _ODD) >> np.uint64(33)).astype(np.int64) % shards
 
 
+def by_shard(chunk: int, shard: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each shard that occurs in ``shard``, with its share of every column as a list."""
+    order = np.argsort(shard, kind="stable")
+    there, starts = np.unique(shard[order], return_index=True)
+    ends = pa.array(np.append(starts, len(shard)), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(ends, pa.array(values[order])) for name, values in columns.items()}
+    return pa.table({"chunk": np.full(len(there), chunk), "shard": there} | lists)
+
+
 def question(chunk: int, keys: np.ndarray, shards: int) -> pa.Table:
-    """Rows that ask every shard about the chunk's keys; a key that the chunk has twice is known to repeat."""
+    """Rows that ask about the chunk's keys, for shards that keep any; a key that the chunk has twice is known to repeat."""
     keys, counts = np.unique(keys.view(np.int64), return_counts=True)
-    shard = shard_of(keys, shards)
-    order = np.argsort(shard, kind="stable")
-    ends = pa.array(np.searchsorted(shard[order], np.arange(shards + 1)), pa.int32())
-    lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (keys, counts > 1)]
-    return pa.Table.from_arrays([pa.array(np.full(shards, chunk)), pa.array(np.arange(shards)), *lists], schema=_KEYS)
+    return by_shard(chunk, shard_of(keys, shards), {"keys": keys, "many": counts > 1})
 
 
 QUESTION = "chunk long, shard long, keys array<long>, many array<boolean>"

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from retention.llm.exchange import CHUNK, chunked, shard_of
+from retention.llm.exchange import CHUNK, by_shard, chunked, shard_of
 from retention.llm.storage import settle, tidy
 from retention.llm.text import byte_chunks, flat_bytes, ranges
 
@@ -103,13 +103,6 @@ def _slices(texts: pa.ChunkedArray, length: int) -> Iterator[Runs]:
         yield Runs(part, length)
 
 
-def _by_shard(chunk: int, shard: np.ndarray, shards: int, columns: dict[str, np.ndarray]) -> pa.Table:
-    order = np.argsort(shard, kind="stable")
-    ends = pa.array(np.searchsorted(shard[order], np.arange(shards + 1)), pa.int32())
-    lists = {k: pa.ListArray.from_arrays(ends, pa.array(v[order])) for k, v in columns.items()}
-    return pa.table({"chunk": np.full(shards, chunk), "shard": np.arange(shards)} | lists)
-
-
 def _flat(rows: pa.Table, name: str) -> np.ndarray:
     return np.asarray(rows[name].combine_chunks().flatten())
 
@@ -248,7 +241,7 @@ def remove_repeated_strings(docs: DataFrame, length: int) -> DataFrame:
         gram, name = (np.concatenate(x) for x in zip(*found))
         name, first, counts = np.unique(name, return_index=True, return_counts=True)
         gram = gram[first]
-        return _by_shard(rows[CHUNK][0].as_py(), shard_of(gram, shards), shards, {"grams": gram, "names": name, "many": counts > 1})
+        return by_shard(rows[CHUNK][0].as_py(), shard_of(gram, shards), {"grams": gram, "names": name, "many": counts > 1})
 
     def send(rows: pa.Table, answers: pa.Table) -> pa.Table:
         names, what = _flat(answers, "names"), _flat(answers, "what")
@@ -273,10 +266,10 @@ def remove_repeated_strings(docs: DataFrame, length: int) -> DataFrame:
             data += [runs.data[s:s + c - 1 + length].tobytes() for s, c in zip(start.tolist(), count.tolist())]
         gram, name, first, offset, count = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0, np.int64)] * 5
         shard = shard_of(gram, shards)
-        table = _by_shard(rows[CHUNK][0].as_py(), shard, shards,
-                          {"grams": gram, "names": name, "firsts": first, "offsets": offset, "counts": count})
+        table = by_shard(rows[CHUNK][0].as_py(), shard,
+                         {"grams": gram, "names": name, "firsts": first, "offsets": offset, "counts": count})
         order = np.argsort(shard, kind="stable")
-        ends = np.searchsorted(shard[order], np.arange(shards + 1))
+        ends = np.append(np.unique(shard[order], return_index=True)[1], len(shard))
         return table.append_column("data", pa.array([b"".join(data[i] for i in order[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
 
     def sort(rows: pa.Table) -> pa.Table:
