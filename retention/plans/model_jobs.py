@@ -25,7 +25,9 @@ from retention.models import survival as surv_models
 from retention.models import uplift as uplift_models
 from retention.models.boosting import Growth, contributions, expected_margin, fit_boosted
 from retention.models.prep import feature_spec
+from retention.models.revenue import revenue_forecast
 from retention.models.search import run_trials
+from retention.models.segments import response_segments
 from retention.models.trees import FORMAT, fit_inputs
 from retention.operators import features as feat
 from retention.operators import quality
@@ -36,7 +38,7 @@ from retention.operators.point_in_time import cancels_after, features_at, month_
 from retention.operators.ranking import rank_rows
 from retention.operators.splits import random_split
 from retention.session import cut_lineage, job_folder, path_exists
-from retention.sources.tables import SUBSCRIPTION_TABLES, csv_path, load_subscription, read_table, read_trial, table_path
+from retention.sources.tables import SUBSCRIPTION_TABLES, csv_path, feature_columns, load_subscription, read_table, read_trial, table_path
 
 SUBSCRIPTION_INPUTS = SUBSCRIPTION_TABLES
 
@@ -318,6 +320,11 @@ def walk_forward_backtest(spark: SparkSession, base: str, first: str = "2016-06-
     return scores
 
 
+def member_revenue_forecast(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF, days: int = 90) -> DataFrame:
+    """What every member who has paid before the cutoff will pay in the days after it."""
+    return revenue_forecast(*[read_table(spark, base, name) for name in ("members", "transactions", "user_logs")], cutoff, days)
+
+
 # ---------------------------------------------------------------- survival
 
 def survival_frame(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF, horizon: int = 90,
@@ -485,6 +492,18 @@ def uplift_learner_comparison(spark: SparkSession, base: str, learners: Sequence
     return scores
 
 
+def offer_response_segments(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Which kinds of customers the offer helps: every customer with its segment and the effect measured there.
+
+    The segments themselves, with their conditions in words, are written with the largest effect first.
+    """
+    trial = read_trial(spark, base)
+    customers, described = response_segments(trial, feature_columns(trial))
+    out = out_dir or job_folder(spark, "offer_response_segments", *_inputs(base, ["trial_customers"]))
+    described.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "segments"))
+    return customers
+
+
 # ---------------------------------------------------------------- scoring and report
 
 SCORE_MEANING = {
