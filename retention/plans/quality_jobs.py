@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from retention.functions.dates import DEFAULT_CUTOFF, as_date, yyyymmdd_to_date
 from retention.operators import quality as q
-from retention.sources.tables import SUBSCRIPTION_TABLES, load_subscription, read_raw, read_table
+from retention.sources.tables import DECLARED, SUBSCRIPTION_TABLES, conform, load_subscription, read_raw, read_table
 from retention.session import job_folder
 
 
 def validate_subscription_tables(spark: SparkSession, base: str, mode: str = "report") -> DataFrame:
     """Every declared check of the four subscription tables, failures counted in one pass each."""
-    return q.validate_subscription(load_subscription(spark, base), mode)
+    tables = {t: conform(read_raw(spark, base, t), DECLARED[t], q.UNREADABLE.get(t)) for t in SUBSCRIPTION_TABLES}
+    return q.validate_subscription(tables, mode)
 
 
 def validate_trial_table(spark: SparkSession, base: str, mode: str = "report") -> DataFrame:

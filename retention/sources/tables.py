@@ -87,10 +87,20 @@ def _cast(name: str, typ: str, stored: dict[str, str]) -> Column:
     return c.try_cast(typ).alias(name)
 
 
-def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Select the declared columns in declared order, try-casting each (undeclared dropped)."""
-    stored = dict(df.dtypes)
-    return df.select([_cast(n, t, stored) for n, t in columns])
+def conform(df: DataFrame, columns: list[tuple[str, str]], unreadable: dict[str, int] | None = None) -> DataFrame:
+    """Select the declared columns in declared order, try-casting each (undeclared dropped).
+
+    ``unreadable`` names columns in which text that is no number becomes the given value instead of NULL.
+    """
+    stored, wrong = dict(df.dtypes), unreadable or {}
+
+    def typed(name: str, typ: str) -> Column:
+        value = _cast(name, typ, stored)
+        if name not in wrong or stored.get(name) != "string":
+            return value
+        return F.when(F.col(f"`{name}`").isNotNull() & value.isNull(), F.lit(wrong[name]).cast(typ)).otherwise(value).alias(name)
+
+    return df.select([typed(n, t) for n, t in columns])
 
 
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:

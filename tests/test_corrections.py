@@ -8,6 +8,7 @@ from retention.operators.ranking import rank_rows
 from retention.operators.risk_metrics import run_comparison
 from retention.operators.splits import random_split
 from retention.plans import quality_jobs
+from retention.sources.tables import DECLARED, SUBSCRIPTION_TABLES
 
 
 def test_ranks_do_not_depend_on_bucket_size(spark):
@@ -55,3 +56,14 @@ def test_text_in_a_numeric_column_is_reported(spark, tmp_path):
     got = {(r.column_name, r.check_name): r.n_failed for r in quality_jobs.validate_trial_table(spark, str(tmp_path)).collect()}
     assert got == {("f0", "numeric"): 1, ("treatment", "isin"): 1, ("treatment", "not_null"): 0, ("outcome", "isin"): 0,
                    ("outcome", "not_null"): 1, ("*", "treated_share"): 0}
+
+
+def test_text_in_a_numeric_column_of_members_is_reported(spark, tmp_path):
+    # Made-up tables with words where numbers belong.
+    header = {t: ",".join(c for c, _ in DECLARED[t]) for t in SUBSCRIPTION_TABLES}
+    rows = {"members": "a,1,old,male,3,20150101\nb,1,,male,3,soon\nc,1,40,male,3,20150101\n", "churn_labels": "a,yes\n"}
+    for t in SUBSCRIPTION_TABLES:
+        (tmp_path / f"{t}.csv").write_text(f"{header[t]}\n{rows.get(t, '')}")
+    failed = {(r.table_name, r.column_name, r.check_name): r.n_failed for r in quality_jobs.validate_subscription_tables(spark, str(tmp_path)).collect()
+              if r.n_failed}
+    assert failed == {("members", "bd", "in_range"): 1, ("members", "registration_init_time", "not_null"): 1, ("churn_labels", "is_churn", "not_null"): 1}
