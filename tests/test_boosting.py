@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import math
+import pickle
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from retention.models import boosting, search, trees
@@ -61,6 +63,20 @@ def test_trees_do_not_depend_on_where_rows_lie(table, inputs, monkeypatch):
     assert (one, several) == (1, 3) and same(whole, spread)
 
 
+def test_only_splits_reach_the_driver(table, inputs, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 350)
+    sent, collect = [], RDD.collect
+
+    def counted(rdd):
+        sent.append(collect(rdd))
+        return sent[-1]
+
+    monkeypatch.setattr(RDD, "collect", counted)
+    _, several = grown(table, inputs, 2)
+    # One node's sums over 5 inputs, 64 bins and 3 statistics take 7,680 bytes; both trees have up to 14 such nodes.
+    assert several == 3 and 0 < sum(len(pickle.dumps(found)) for found in sent) < 14 * 1_000
+
+
 def test_more_trees_extend_a_model(table, inputs):
     half, _ = grown(table, inputs, 9)
     longer, _ = grown(table, inputs, 9, half)
