@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retention.operators.attach import attach
 from retention.operators.features import WINDOWS, listening_features, transaction_features
 from retention.operators.prep import stack_columns
 from retention.operators.ranking import rank_rows
+from retention.session import cut_lineage
+
+#: Stretches of the number line for every doubling of a value.
+STRETCHES = 512
 
 
 def feature_values(transactions: DataFrame, user_logs: DataFrame, cutoff: str) -> DataFrame:
     """(column_name, value) of every member's payment and listening features at the cutoff."""
-    paid = transaction_features(transactions, cutoff)
-    heard = listening_features(user_logs, cutoff)
+    paid = cut_lineage(transaction_features(transactions, cutoff))
+    heard = cut_lineage(listening_features(user_logs, cutoff))
     values = [c for c in heard.columns if c not in ("msno", "window_days")]
     cells = F.array(*[F.struct(F.concat_ws("_", F.lit(c), F.concat("window_days", F.lit("d"))).alias("column_name"),
                                F.col(c).cast("double").alias("value")) for c in values])
@@ -24,20 +27,38 @@ def feature_values(transactions: DataFrame, user_logs: DataFrame, cutoff: str) -
     return stack_columns(paid, [c for c in paid.columns if c != "msno"]).unionByName(heard.select(F.inline(cells))).unionByName(every)
 
 
+def _stretch(value: Column) -> Column:
+    """Number of the stretch of the number line that holds the value: rising with it, and narrower near zero."""
+    return F.floor(F.signum(value) * F.log2(1 + F.abs(value)) * STRETCHES)
+
+
 def distribution_shift(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Per feature: value counts of both sides and the Kolmogorov-Smirnov distance between them.
 
-    Rows shrink to counts per distinct value before the running sums, so a value that most members
-    share costs one row.
+    Counts by stretch of the number line give the exact distance at the end of every stretch, and the most that it
+    can reach within one. Only stretches that could hold a larger distance are looked at value by value.
     """
-    sides = baseline.withColumn("_new", F.lit(0)).unionByName(current.withColumn("_new", F.lit(1)))
-    known = F.col("value").isNotNull() & ~F.isnan("value")
-    counts = sides.groupBy(F.col("column_name").alias("feature"), "value").agg(
-        F.count_if(known & (F.col("_new") == 0)).alias("_b"), F.count_if(known & (F.col("_new") == 1)).alias("_c"))
-    totals = counts.groupBy("feature").agg(F.sum("_b").alias("n_baseline"), F.sum("_c").alias("n_current"))
-    running = attach(rank_rows(counts, ["feature"], [("value", False)], sums=["_b", "_c"]), totals, ["feature"])
-    gap = F.abs(F.try_divide("cum__b", "n_baseline") - F.try_divide("cum__c", "n_current"))
-    return running.groupBy("feature", "n_baseline", "n_current").agg(F.max(gap).alias("ks"))
+    number = F.when(~F.isnan("value"), F.col("value"))
+    sides = baseline.withColumn("_new", F.lit(0)).unionByName(current.withColumn("_new", F.lit(1))) \
+        .select(F.col("column_name").alias("feature"), number.alias("value"), _stretch(number).alias("_stretch"), "_new")
+    known = F.col("value").isNotNull()
+    counts = [F.count_if(known & (F.col("_new") == side)).alias(c) for side, c in enumerate(("_b", "_c"))]
+    all_of = Window.partitionBy("feature")
+    so_far = all_of.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
+    share = lambda b, c: (F.try_divide(b, "n_baseline"), F.try_divide(c, "n_current"))
+    gap = lambda b, c: F.abs(share(b, c)[0] - share(b, c)[1])
+    coarse = cut_lineage(sides.groupBy("feature", "_stretch").agg(*counts)).select(
+        "*", before("_b").alias("_b0"), before("_c").alias("_c0"), F.sum("_b").over(all_of).alias("n_baseline"), F.sum("_c").over(all_of).alias("n_current"))
+    (b0, c0), (b1, c1) = share(F.col("_b0"), F.col("_c0")), share(F.col("_b0") + F.col("_b"), F.col("_c0") + F.col("_c"))
+    ends = coarse.withColumn("_gap", F.abs(b1 - c1)).withColumn("_most", F.greatest(b1 - c0, c1 - b0))
+    doubtful = ends.withColumn("_best", F.max("_gap").over(all_of)).where(F.col("_most") > F.col("_best")) \
+        .select("feature", "_stretch", "_b0", "_c0", "n_baseline", "n_current")
+    values = cut_lineage(sides.join(F.broadcast(doubtful.select("feature", "_stretch")), ["feature", "_stretch"])
+                         .groupBy("feature", "_stretch", "value").agg(*counts))
+    running = rank_rows(values, ["feature", "_stretch"], [("value", False)], sums=["_b", "_c"]).join(F.broadcast(doubtful), ["feature", "_stretch"])
+    within = running.select("feature", "n_baseline", "n_current", gap(F.col("_b0") + F.col("cum__b"), F.col("_c0") + F.col("cum__c")).alias("_gap"))
+    return ends.select(within.columns).unionByName(within).groupBy("feature", "n_baseline", "n_current").agg(F.max("_gap").alias("ks"))
 
 
 def score_moves(scores: DataFrame, threshold: float = 0.1) -> DataFrame:

@@ -34,6 +34,17 @@ def test_distribution_shift_equals_brute_force(spark):
     assert got["empty"].ks is None and got["empty"].n_baseline == 0
 
 
+def test_distribution_shift_ranks_only_values_that_may_decide(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    a, b = rng.normal(0, 50, 3_000), np.append(rng.normal(20, 50, 2_000), [np.inf, -np.inf, 0.0])
+    ranked, rank_rows = [], drift.rank_rows
+    monkeypatch.setattr(drift, "rank_rows", lambda df, *args, **more: ranked.append(df.count()) or rank_rows(df, *args, **more))
+    cells = lambda xs: spark.createDataFrame([("x", float(v)) for v in xs], "column_name string, value double")
+    got = drift.distribution_shift(cells(a), cells(b)).first()
+    assert got.ks == pytest.approx(max(abs((a <= v).mean() - (b <= v).mean()) for v in np.concatenate([a, b])), abs=1e-12)
+    assert (got.n_baseline, got.n_current) == (3_000, 2_003) and sum(ranked) < 1_000
+
+
 def test_feature_drift_covers_every_feature(spark, base):
     rows = feature_jobs.feature_drift_report(spark, base).collect()
     assert len(rows) == len({r.feature for r in rows}) == 29
