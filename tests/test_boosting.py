@@ -63,6 +63,27 @@ def test_trees_do_not_depend_on_where_rows_lie(table, inputs, monkeypatch):
     assert (one, several) == (1, 3) and same(whole, spread)
 
 
+def test_rows_reach_python_in_small_pieces(spark):
+    rows = spark.range(25_000).select("id", (F.col("id") % 7).alias("x"), (F.col("id") % 2).alias("y"))
+    blocks = boosting.boosting_blocks(rows, trees.fit_inputs(rows, ["x"], [], "y", key()), "y", key(), F.lit(True))
+    sizes = blocks.map(lambda b: len(b["bins"])).collect()
+    assert sum(sizes) == 25_000 and max(sizes) <= 10_000
+    whole, = blocks.mapPartitions(trees.joined).collect()
+    assert sorted(whole["key"]) == sorted(r[0] for r in rows.select(key()).collect()) and whole["bins"].shape == (25_000, 1)
+
+
+@pytest.mark.parametrize("nodes", [1, 3, 500])
+def test_sums_of_features_that_share_a_pass(nodes, monkeypatch):
+    monkeypatch.setattr(trees, "MANY_ROWS", 1000)
+    rng = np.random.default_rng(5)
+    node, columns = rng.integers(nodes, size=3000), [rng.integers(size, size=3000).astype(np.uint8) for size in (2, 64, 1, 3, 64, 9)]
+    values = np.stack([rng.integers(-2 ** 40, 2 ** 40, 3000), rng.integers(2 ** 30, size=3000), np.ones(3000, np.int64)], axis=1)
+    expected = np.zeros((nodes, len(columns), 64, 3), np.int64)
+    for i, column in enumerate(columns):
+        np.add.at(expected, (node, i, column), values)
+    assert (trees._bin_sums(values, node, nodes, columns, 64) == expected).all()
+
+
 def test_only_splits_reach_the_driver(table, inputs, monkeypatch):
     monkeypatch.setattr(trees, "ROWS_PER_TASK", 350)
     sent, collect = [], RDD.collect
