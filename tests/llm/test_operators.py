@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -151,6 +152,25 @@ def test_scores(docs, no_docs):
     assert all(r.score == 0 for r in scoring.score_texts(docs, F.lit(False)).collect())
 
 
+def test_scoring_sends_frequent_words_and_small_counts_short():
+    # Made-up texts of few words, as in any language most words are frequent ones.
+    rng = np.random.default_rng(3)
+    texts = pa.chunked_array([[" ".join(f"w{i}" for i in rng.integers(0, 400, 2_000)) for _ in range(20)]])
+    chunk = scoring._Chunk(texts, 1)
+    frequent = np.array(scoring._frequent(pa.table({"text": texts}))["words"][0].as_py())
+    asked = chunk.question(0, chunk.codes(frequent[::2]))
+    for name, keys in (("pairs", chunk.pairs), ("triples", chunk.triples)):
+        table = pa.table({n: pa.array([asked[n]]) for n in (name, f"{name}_full")})
+        words, lengths = scoring._words(table, name, frequent[::2])
+        assert (scoring._after(words) == scoring._after(chunk.words[keys & 0xFFFFFFFF])).all() and lengths.tolist() == [len(keys)]
+    short = chunk.question(0, chunk.codes(frequent))
+    assert short["triples"].nbytes + short["triples_full"].nbytes == 2 * len(chunk.triples)
+    logs = np.array([0, 1, *np.round(np.log10([2, 126, 127, 128, 9_000_000]) / scoring.STEP) + 1], np.int16)
+    back = scoring._short_lists("x", scoring._COUNT_OF[logs], logs, np.array([0, 5, 2]), pa.int16())
+    assert back["x"].value_lengths().to_pylist() == [0, 5, 2] and back["x_full"].value_lengths().to_pylist() == [0, 1, 2]
+    assert (scoring._whole(*(np.asarray(back[n].flatten()) for n in ("x", "x_full")), scoring._SMALL) == logs).all()
+
+
 def test_scores_follow_the_order_of_three_words(spark):
     # Both made-up texts have the same word pairs.
     learnt, other = "x a y a w a z", "x a w a y a z"
