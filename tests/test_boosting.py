@@ -98,6 +98,15 @@ def test_only_splits_reach_the_driver(table, inputs, monkeypatch):
     assert several == 3 and 0 < sum(len(pickle.dumps(found)) for found in sent) < 14 * 1_000
 
 
+def test_levels_read_only_what_a_tree_learns_from(table, inputs):
+    blocks = boosting.boosting_blocks(table, inputs, "y", key(), F.col("id") % 5 != 0)
+    booster = boosting.Booster(trees.LocalBlocks(blocks.collect()), inputs, GROWTH, 1)
+    booster.grow()
+    drawn = sum(((b["learn"] == 1) & (trees.drawn(b["key"], 1, 1) < GROWTH.subsampling)).sum() for b in blocks.collect())
+    assert {len(v) for b in booster.learnt.blocks for v in b.values()} == {drawn} and drawn < 720
+    assert {c for b in booster.learnt.blocks for c in b} == {"bins", "sums"}
+
+
 def test_more_trees_extend_a_model(table, inputs):
     half, _ = grown(table, inputs, 9)
     longer, _ = grown(table, inputs, 9, half)
