@@ -145,6 +145,14 @@ def test_contributions_equal_the_average_over_all_orders(table, inputs):
     assert boosting.Boosted.from_meta(model.meta()).meta() == model.meta()
 
 
+def test_leaves_share_the_values_that_explain_them(inputs):
+    """A tree with 32 leaves, each five splits deep, is explained by fewer values a row than one for every split on every path."""
+    feature = np.where(np.arange(63) < 31, np.arange(63) % 3, -1)[None].astype(np.int32)
+    weight = (320.0 / 2 ** np.floor(np.log2(np.arange(63) + 1)))[None]
+    branches, table = boosting._branches(boosting.Boosted(inputs, 0.0, feature, np.ones_like(feature), np.ones(feature.shape), weight))
+    assert len(branches) == 8 and len(table) == sum(len(b.inputs) for b in branches) <= 8 * 3
+
+
 def test_columns_that_are_missing_or_new(table, inputs):
     model, _ = grown(table, inputs, 6)
     bare = table.select("id", F.lit("never seen").alias("kind"))
